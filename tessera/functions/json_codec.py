@@ -77,7 +77,7 @@ def with_corrupt_column(schema: StructType) -> StructType:
 
 def json_object(schema: StructType) -> Column:
     """Compact JSON text of the schema's fields, in schema order, nulls written."""
-    fields = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+    fields = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     return F.to_json(F.struct(*fields), ENCODE_OPTIONS)
 
 

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.scalars import date_parts, line_total
-from tessera.operators.quality import (DROP, FAIL, WARN, Rule, enforce_fail_rules,
-                                       expect_or_drop, quarantine, rule_counts)
+from tessera.operators.quality import (DROP, FAIL, WARN, Rule, RuleViolation, enforce_fail_rules,
+                                       expect_or_drop, expect_or_fail, observe_rules, observed_counts,
+                                       quarantine, rule_counts)
 from tessera.operators.relational import latest_per_key
 from tessera.plans.common import run_store
-from tessera.sources.store import TableStore, ensure_checkpoint_dir
+from tessera.sources.store import TableStore
 from tessera.sources.tables import csv_scan, read_table
 
 SALES_COLUMNS = ["order_id", "customer_id", "customer_name", "city", "product_id",
@@ -169,29 +170,61 @@ def refresh_sales_layers(spark: SparkSession, csv_folders: dict[str, str], store
     return store.read("daily_sales")
 
 
+METRICS_SCHEMA = ("dataset string, rule string, action string, evaluated bigint, passed bigint, "
+                  "failed bigint")
+
+
+def build_silver_validated(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                           store: TableStore) -> list[dict]:
+    """Store ``silver_sales``; returns the silver rule counts taken before any drop.
+
+    The de-duplicated candidates are counted (observed) and filtered in the
+    pass that writes silver_sales.
+    """
+    candidates = order_candidates(silver_sales(orders, customers, products))
+    observed, obs = observe_rules(candidates, SILVER_RULES)
+    store.replace(expect_or_drop(observed, [r for r in SILVER_RULES if r.action == DROP]), "silver_sales")
+    return observed_counts(obs, SILVER_RULES, "silver_sales")
+
+
+def build_gold_validated(store: TableStore) -> list[dict]:
+    """Store ``gold_sales`` from stored silver; returns the gold rule counts.
+
+    The fail rule is an assertion inside the write, so a violation aborts the
+    job before the new version commits and the previous gold stays current.
+    """
+    gold = with_total_value(store.read("silver_sales"))
+    observed, obs = observe_rules(gold, GOLD_RULES)
+    fail_rules = [r for r in GOLD_RULES if r.action == FAIL]
+    try:
+        store.replace(expect_or_fail(observed, fail_rules), "gold_sales")
+    except RuleViolation:
+        raise
+    except Exception as exc:
+        broken = [r.name for r in fail_rules if f"rule {r.name} failed" in str(exc)]
+        if broken:
+            raise RuleViolation(broken[0], -1) from exc
+        raise
+    return observed_counts(obs, GOLD_RULES, "gold_sales")
+
+
+def build_fraud_orders(store: TableStore) -> None:
+    """Store ``fraud_orders``: a copy of the suspicious stored silver rows."""
+    store.replace(quarantine(store.read("silver_sales"), FRAUD_PREDICATE), "fraud_orders")
+
+
 def refresh_validated_sales(orders: DataFrame, customers: DataFrame, products: DataFrame,
                             store: TableStore) -> DataFrame:
     """Build ``silver_sales``, ``gold_sales``, ``fraud_orders`` and ``rule_metrics``.
 
-    The de-duplicated candidates are computed once (checkpointed) and feed
-    both the silver rule counts and silver_sales; gold and fraud read the
-    stored silver_sales. Gold is replaced only if its fail rule holds.
+    One de-duplication feeds everything: gold and fraud read the stored
+    silver_sales, and the metrics count the rows those writes saw.
     """
+    metrics = build_silver_validated(orders, customers, products, store)
+    metrics += build_gold_validated(store)
+    build_fraud_orders(store)
     spark = orders.sparkSession
-    ensure_checkpoint_dir(spark)
-    candidates = order_candidates(silver_sales(orders, customers, products)).checkpoint(eager=True)
-    silver_counts = rule_counts(candidates, SILVER_RULES, "silver_sales")
-    store.replace(expect_or_drop(candidates, [r for r in SILVER_RULES if r.action == DROP]),
-                  "silver_sales")
-    silver = store.read("silver_sales")
-    gold = with_total_value(silver)
-    gold_counts = rule_counts(gold, GOLD_RULES, "gold_sales")
-    metrics = silver_counts.unionByName(gold_counts)
-    metric_rows = metrics.collect()
-    enforce_fail_rules(metric_rows, GOLD_RULES)
-    store.replace(gold, "gold_sales")
-    store.replace(quarantine(silver, FRAUD_PREDICATE), "fraud_orders")
-    store.replace(spark.createDataFrame(metric_rows, metrics.schema), "rule_metrics")
+    store.replace(spark.createDataFrame(metrics, METRICS_SCHEMA).coalesce(1), "rule_metrics")
     return store.read("rule_metrics")
 
 
@@ -244,19 +277,21 @@ def raw_orders_rule_warn(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_silver_validated(spark: SparkSession, root: str) -> DataFrame:
     store = run_store(spark, "sales")
-    refresh_validated_sales(*_bronze(spark, root), store)
+    build_silver_validated(*_bronze(spark, root), store)
     return store.read("silver_sales")
 
 
 def sales_gold_validated(spark: SparkSession, root: str) -> DataFrame:
     store = run_store(spark, "sales")
-    refresh_validated_sales(*_bronze(spark, root), store)
+    build_silver_validated(*_bronze(spark, root), store)
+    build_gold_validated(store)
     return store.read("gold_sales")
 
 
 def sales_fraud_quarantine(spark: SparkSession, root: str) -> DataFrame:
     store = run_store(spark, "sales")
-    refresh_validated_sales(*_bronze(spark, root), store)
+    build_silver_validated(*_bronze(spark, root), store)
+    build_fraud_orders(store)
     return store.read("fraud_orders")
 
 

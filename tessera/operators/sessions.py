@@ -68,7 +68,9 @@ def funnel_reach(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
                  session_col: str = "session_id") -> DataFrame:
     """``(step_no, session)`` for every session that reaches each step in order.
 
-    Events are ordered by (event_time, event_id).
+    Events are ordered by (event_time, event_id). Each link's aggregate is a
+    shuffle stage that the next link and the final count both read; adaptive
+    execution reuses that stage instead of recomputing it.
     """
     key = F.struct("event_time", "event_id")
     ev = events.where(F.col("event_type").isin(list(steps))).select(

@@ -111,7 +111,9 @@ def click_session_outcome_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return ordered_funnel(dedup_clicks(_clicks(spark, root)))
+    """The ordered funnel; re-delivered copies cannot change a session's earliest next step,
+    so the events need no de-duplication pass first."""
+    return ordered_funnel(_clicks(spark, root))
 
 
 def click_user_gap_sessions(spark: SparkSession, root: str) -> DataFrame:

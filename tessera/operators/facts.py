@@ -44,11 +44,14 @@ def new_facts(candidates: DataFrame, existing: DataFrame | None, grain: Sequence
 
 
 def append_new_facts(store: TableStore, name: str, candidates: DataFrame, grain: Sequence[str]) -> None:
-    """Append the candidates not yet stored; replaying the same batch appends nothing."""
+    """Append the candidates not yet stored; replaying the same batch appends nothing.
+
+    The anti-join lists the stored files when it is planned, and the append
+    adds new files at job commit, so reading and appending one folder is safe.
+    """
     existing = store.read(name) if store.exists(name) else None
     fresh = new_facts(candidates, existing, grain)
     if existing is None:
         store.replace(fresh, name)
     else:
-        fresh = fresh.checkpoint(eager=True).select(*existing.columns)
-        store.append(fresh, name)
+        store.append(fresh.select(*existing.columns), name)

@@ -175,15 +175,25 @@ def assign_version_keys(dim: DataFrame, spec: Scd2Spec, start: int) -> DataFrame
     return keyed.unionByName(numbered.select(*dim.columns))
 
 
+def dimension_stats(dim: DataFrame, spec: Scd2Spec) -> tuple[int | None, int]:
+    """Latest interval boundary (epoch microseconds) and largest surrogate key, in one pass."""
+    latest = F.max(F.unix_micros(F.greatest(F.col(spec.valid_from), F.col(spec.valid_to))))
+    top = F.max(F.col(spec.surrogate)) if spec.surrogate else F.lit(0)
+    last, biggest = dim.agg(latest, top).first()
+    return last, int(biggest or 0)
+
+
 def scd2_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec, as_of,
               single_pass: bool = False, check_time: bool = True) -> DataFrame:
-    """One full load: check the load time, apply it and number the new versions."""
+    """One full load: check the load time, apply it and number the new versions.
+
+    A load whose ``as_of`` is not later than every recorded change is rejected.
+    """
     start = 0
     if dim is not None:
-        if check_time:
-            check_as_of(dim, spec, as_of)
-        if spec.surrogate:
-            start = max_key(dim, spec.surrogate)
+        last, start = dimension_stats(dim, spec)
+        if check_time and last is not None and epoch_micros(as_of) <= last:
+            raise ValueError(f"load time {as_of} is not later than the last recorded change")
     nxt = scd2_apply(dim, staged, spec, as_of, single_pass=single_pass)
     return assign_version_keys(nxt, spec, start)
 

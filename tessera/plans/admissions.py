@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from tessera.operators.layout import zorder_rewrite
 from tessera.operators.relational import latest_per_key
 from tessera.operators.scd import Scd2Spec, current_rows, scd2_load
 from tessera.plans.common import run_store
-from tessera.sources.store import TableStore, ensure_checkpoint_dir
+from tessera.sources.store import TableStore
 from tessera.sources.tables import read_table
 
 ADMISSION_COLUMNS = ["patient_id", "gender", "age", "department", "hospital_id",
@@ -158,18 +159,23 @@ def run_admissions(store: TableStore, feed: DataFrame, load: FeedLoad, all_admis
                    cluster: bool = False, num_files: int = 8) -> DataFrame:
     """One run: read the version range once, update both dimensions, append new facts.
 
+    The range is held in executor memory (spilling to disk) for the run; if
+    an executor is lost, its part is recomputed from the immutable feed.
+
     Safe to rerun after a failure: committed steps are skipped and the fact
     append skips stored grains. With ``cluster`` the patient dimension is
     rewritten clustered on patient_id and the facts on patient_sk.
     """
-    ensure_checkpoint_dir(feed.sparkSession)
-    changes = feed_range(feed, load.first, load.last).checkpoint(eager=True)
-    net = net_changes(changes)
-    load_patients(store, net, load)
-    load_departments(store, net, load)
-    rows = net if all_admissions else latest_admission(net)
-    candidates = build_facts(rows, store.read("dim_patient"), store.read("dim_department"), load.as_of)
-    append_new_facts(store, "fact_admission", candidates, FACT_GRAIN)
+    changes = feed_range(feed, load.first, load.last).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        net = net_changes(changes)
+        load_patients(store, net, load)
+        load_departments(store, net, load)
+        rows = net if all_admissions else latest_admission(net)
+        candidates = build_facts(rows, store.read("dim_patient"), store.read("dim_department"), load.as_of)
+        append_new_facts(store, "fact_admission", candidates, FACT_GRAIN)
+    finally:
+        changes.unpersist()
     if cluster:
         ctag = f"{load.tag}-clustered"
         if not store.has_tag("dim_patient", ctag):

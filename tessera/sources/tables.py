@@ -16,16 +16,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             multiline: bool = False) -> DataFrame:
     """Read a folder of headed, comma-separated UTF-8 files.
 
     With a schema, fields are typed without an inference pass (the right
     choice at scale); without one the types are inferred. An empty, unquoted
     field reads as null and a quoted empty field (``""``) as empty text;
-    timestamps without an offset are read as UTC.
+    timestamps without an offset are read as UTC. Files are split across
+    tasks unless ``multiline`` is set for exports whose quoted text holds line
+    breaks (such files are read whole, one task per file).
     """
     reader = (spark.read.option("header", "true").option("encoding", "UTF-8")
-              .option("multiLine", "true").option("escape", '"').option("emptyValue", _EMPTY_MARK)
+              .option("multiLine", str(multiline).lower()).option("escape", '"')
+              .option("emptyValue", _EMPTY_MARK)
               .option("timeZone", "UTC").option("mode", "FAILFAST"))
     if schema is not None:
         reader = reader.schema(schema)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import math
 import os
-from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq

@@ -78,6 +78,15 @@ def open_versions(staged: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
     return staged.select(*cols)
 
 
+def stamp_validity(df: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
+    """Stamp rows as open versions: valid from ``as_of``, no end, current, ingestion time if kept."""
+    cols = {spec.valid_from: ts_literal(as_of), spec.valid_to: F.lit(None).cast("timestamp"),
+            spec.current: F.lit(True)}
+    if spec.ingestion:
+        cols[spec.ingestion] = ts_literal(as_of)
+    return df.withColumns(cols)
+
+
 def current_rows(dim: DataFrame, spec: Scd2Spec) -> DataFrame:
     """The open version of every key."""
     return dim.where(F.coalesce(F.col(spec.current), F.lit(False)))

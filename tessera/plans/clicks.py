@@ -19,6 +19,7 @@ from tessera.operators.quality import Rule, rule_counts
 from tessera.operators.relational import drop_copies
 from tessera.operators.sessions import (daily_active, gap_sessions, ordered_funnel, outcome_shares,
                                         session_rollup)
+from tessera.sources.sinks import write_json_lines
 from tessera.sources.store import shared_folder
 from tessera.sources.tables import read_table
 
@@ -73,7 +74,7 @@ def encode_clicks(events: DataFrame) -> DataFrame:
 
 def write_click_lines(events: DataFrame, folder: str) -> None:
     """Write one compact JSON object per event as UTF-8 text files, one line each."""
-    events.select(json_object(CLICK_EVENT_SCHEMA).alias("value")).write.mode("errorifexists").text(folder)
+    write_json_lines(events, CLICK_EVENT_SCHEMA, folder)
 
 
 def decode_click_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:

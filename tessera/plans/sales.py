@@ -12,7 +12,7 @@ dimension only when its runtime size is under the threshold and otherwise
 shuffles, splitting the hot reseller customer and popular product
 partitions. De-duplication per order id and the daily totals are
 aggregations, combined map-side before their shuffle, so a hot order id or
-date never sits in one task. All rule counts come from one aggregation pass.
+date never sits in one task. Rule counts are taken in the pass that writes each table.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.scalars import date_parts, line_total
-from tessera.operators.quality import (DROP, FAIL, WARN, Rule, RuleViolation, enforce_fail_rules,
-                                       expect_or_drop, expect_or_fail, observe_rules, observed_counts,
+from tessera.operators.quality import (DROP, FAIL, WARN, Rule, enforce_fail_rules, expect_or_drop,
                                        quarantine, rule_counts)
 from tessera.operators.relational import latest_per_key
 from tessera.plans.common import run_store
+from tessera.sources.sinks import materialize
 from tessera.sources.store import TableStore
 from tessera.sources.tables import csv_scan, read_table
 
@@ -178,34 +178,20 @@ def build_silver_validated(orders: DataFrame, customers: DataFrame, products: Da
                            store: TableStore) -> list[dict]:
     """Store ``silver_sales``; returns the silver rule counts taken before any drop.
 
-    The de-duplicated candidates are counted (observed) and filtered in the
-    pass that writes silver_sales.
+    The de-duplicated candidates are counted and filtered in the pass that
+    writes silver_sales.
     """
     candidates = order_candidates(silver_sales(orders, customers, products))
-    observed, obs = observe_rules(candidates, SILVER_RULES)
-    store.replace(expect_or_drop(observed, [r for r in SILVER_RULES if r.action == DROP]), "silver_sales")
-    return observed_counts(obs, SILVER_RULES, "silver_sales")
+    return materialize(candidates, store, "silver_sales", SILVER_RULES)
 
 
 def build_gold_validated(store: TableStore) -> list[dict]:
     """Store ``gold_sales`` from stored silver; returns the gold rule counts.
 
-    The fail rule is an assertion inside the write, so a violation aborts the
-    job before the new version commits and the previous gold stays current.
+    The fail rule aborts the write before the new version commits, so the
+    previous gold stays current.
     """
-    gold = with_total_value(store.read("silver_sales"))
-    observed, obs = observe_rules(gold, GOLD_RULES)
-    fail_rules = [r for r in GOLD_RULES if r.action == FAIL]
-    try:
-        store.replace(expect_or_fail(observed, fail_rules), "gold_sales")
-    except RuleViolation:
-        raise
-    except Exception as exc:
-        broken = [r.name for r in fail_rules if f"rule {r.name} failed" in str(exc)]
-        if broken:
-            raise RuleViolation(broken[0], -1) from exc
-        raise
-    return observed_counts(obs, GOLD_RULES, "gold_sales")
+    return materialize(with_total_value(store.read("silver_sales")), store, "gold_sales", GOLD_RULES)
 
 
 def build_fraud_orders(store: TableStore) -> None:

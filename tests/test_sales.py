@@ -93,3 +93,16 @@ def test_expect_or_fail_survives_column_pruning(spark):
     df = _sales_rows(spark, [_row(1, -1, "5.00")]).withColumn("total_value", S.line_total("quantity", "price"))
     with pytest.raises(Exception, match="valid_revenue"):
         expect_or_fail(df, [Rule("valid_revenue", "total_value >= 0", FAIL)]).select("order_id").collect()
+
+
+def test_materialize_sinks(spark, tmp_path):
+    from tessera.sources.sinks import bootstrap_table, create_table, materialize
+    df = _sales_rows(spark, [_row(1, 1, "5.00"), _row(2, 0, "5.00")])
+    store = run_store(spark, "materialize-test")
+    counts = materialize(df, store, "t", [Rule("q", "quantity > 0", "drop")])
+    assert counts[0]["failed"] == 1 and store.read("t").count() == 1
+    target = str(tmp_path / "boot")
+    assert bootstrap_table(df, target) and not bootstrap_table(df, target)
+    create_table(spark, "tessera_test_empty", df.schema, str(tmp_path / "empty"))
+    create_table(spark, "tessera_test_empty", df.schema, str(tmp_path / "empty"))
+    assert spark.read.table("tessera_test_empty").count() == 0

@@ -2,7 +2,9 @@
 
 Jobs run on any session, but these settings matter at scale: adaptive
 execution re-plans joins from runtime sizes and splits skewed shuffle
-partitions, and a UTC session zone keeps dates and ISO timestamps stable.
+partitions, streaming state lives in RocksDB (off-heap, spilled to local
+disk, checkpointed) rather than the JVM heap, and a UTC session zone keeps
+displayed timestamps aligned with the UTC dates the jobs compute.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

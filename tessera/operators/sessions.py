@@ -87,6 +87,37 @@ def funnel_reach(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
     return out
 
 
+def funnel_by_attribute(events: DataFrame, attribute: str, steps: Sequence[str] = FUNNEL_STEPS,
+                        session_col: str = "session_id") -> DataFrame:
+    """The ordered funnel split by an attribute of each session's first event.
+
+    The attribute comes from the first event in (event_time, event_id) order
+    (a partial aggregate per session); a null attribute is a group of its
+    own. A session's depth is the last step it reaches in order, and a group's
+    count at step k is the number of its sessions with depth >= k, so every
+    step of every group is listed without joining groups to steps.
+    """
+    first = (events.groupBy(session_col)
+             .agg(F.min(F.struct("event_time", "event_id", attribute)).alias("_f"))
+             .select(session_col, F.col(f"_f.{attribute}").alias(attribute)))
+    depth = funnel_reach(events, steps, session_col).groupBy(session_col).agg(F.max("step_no").alias("_d"))
+    per_session = first.join(depth, session_col, "left").select(
+        attribute, F.coalesce(F.col("_d"), F.lit(0)).alias("_d"))
+    counts = per_session.groupBy(attribute).agg(
+        *[F.count_if(F.col("_d") >= k).alias(f"_s{k}") for k in range(1, len(steps) + 1)])
+    rows = F.array(*[F.struct(F.lit(k).alias("step_no"), F.lit(step).alias("step"),
+                              F.col(f"_s{k}").cast("bigint").alias("sessions"),
+                              (F.col(f"_s{k - 1}") if k > 1 else F.lit(None).cast("bigint")).alias("_prev"))
+                     for k, step in enumerate(steps, start=1)])
+    long = counts.select(attribute, F.inline(rows))
+    prev = F.col("_prev")
+    return long.select(
+        attribute, "step_no", "step", "sessions",
+        F.when(prev.isNull() | (prev == 0), F.lit(None)).otherwise(F.col("sessions") / prev)
+        .cast("double").alias("conversion"),
+        F.when(prev.isNull(), F.lit(0)).otherwise(prev - F.col("sessions")).cast("bigint").alias("drop_off"))
+
+
 def funnel_table(reach: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """Sessions per step with conversion and drop-off from the previous step; every step listed."""
     spark = reach.sparkSession

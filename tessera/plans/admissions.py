@@ -283,6 +283,20 @@ def admissions_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _three_runs(spark, root, cluster=True)
 
 
+def stay_by_department(facts: DataFrame) -> DataFrame:
+    """Admissions, open admissions and mean / longest stay in hours per department and hospital."""
+    return (facts.groupBy("department_sk", "department", "hospital_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("admissions"),
+                 F.count_if(F.col("discharge_time").isNull()).cast("bigint").alias("open_admissions"),
+                 F.avg("length_of_stay_hours").alias("mean_stay_hours"),
+                 F.max("length_of_stay_hours").alias("max_stay_hours")))
+
+
+def admission_stay_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Length of stay per department over the facts of every net admission."""
+    return stay_by_department(admission_fact_all(spark, root))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------
 
 NET_CHANGES_SQL = """

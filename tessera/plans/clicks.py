@@ -17,8 +17,8 @@ from tessera.functions.json_codec import (CLICK_EVENT_SCHEMA, CORRUPT_COLUMN, de
                                           encode_keyed_json, field_names, json_object)
 from tessera.operators.quality import Rule, rule_counts
 from tessera.operators.relational import drop_copies
-from tessera.operators.sessions import (daily_active, gap_sessions, ordered_funnel, outcome_shares,
-                                        session_rollup)
+from tessera.operators.sessions import (daily_active, funnel_by_attribute, gap_sessions, ordered_funnel,
+                                        outcome_shares, session_rollup)
 from tessera.sources.sinks import write_json_lines
 from tessera.sources.store import shared_folder
 from tessera.sources.tables import read_table
@@ -117,6 +117,11 @@ def click_funnel(spark: SparkSession, root: str) -> DataFrame:
     return ordered_funnel(_clicks(spark, root))
 
 
+def click_funnel_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered funnel per traffic source of each session's first event."""
+    return funnel_by_attribute(_clicks(spark, root), "traffic_source")
+
+
 def click_user_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
     return gap_sessions(dedup_clicks(_clicks(spark, root)))
 

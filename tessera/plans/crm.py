@@ -106,6 +106,17 @@ def crm_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
                         {c: F.col(f"s.{c}") for c in VALUES}, action_column="action")
 
 
+def change_summary(changes: DataFrame) -> DataFrame:
+    """Change rows per version and change type, and distinct ids touched per version."""
+    return (changes.groupBy("_commit_version", "_change_type")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                 F.countDistinct(*KEYS).cast("bigint").alias("ids")))
+
+
+def crm_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    return change_summary(crm_changes(_snapshots(spark, root)))
+
+
 def crm_scd1_apply(spark: SparkSession, root: str) -> DataFrame:
     return scd1_versions(run_store(spark, "crm"), _snapshots(spark, root))
 
@@ -179,3 +190,8 @@ f AS (SELECT id, min(version) AS first_v, max(version) AS last_v FROM s GROUP BY
 SELECT CAST(row_number() OVER (ORDER BY f.first_v, f.id) AS BIGINT) AS crm_sk, f.id, s.name, s.city
 FROM f JOIN s ON s.id = f.id AND s.version = f.last_v
 """
+
+CHANGE_SUMMARY_SQL = f"""
+SELECT _commit_version, _change_type, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT id) AS BIGINT) AS ids
+FROM ({CHANGE_CAPTURE_SQL}) GROUP BY ALL
+"""

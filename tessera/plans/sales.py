@@ -297,6 +297,26 @@ def gold_rule_abort_unvalidated(spark: SparkSession, root: str) -> DataFrame:
     return gate_on_fail_rules(with_total_value(silver_sales(*_bronze(spark, root))), GOLD_RULES)
 
 
+def orphan_rate_daily(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines the silver join drops, per UTC order date and reason, with the share of that day's lines.
+
+    Both sides are aggregates per date, so the join is between two small
+    frames; order lines without a date form their own group.
+    """
+    day = date_parts("order_date")[0]
+    per_day = orders.groupBy(day).agg(F.count(F.lit(1)).alias("lines"))
+    dropped = (orphan_orders(orders, customers, products)
+               .groupBy(day, "reason").agg(F.count(F.lit(1)).alias("dropped")))
+    joined = dropped.join(per_day, dropped["date"].eqNullSafe(per_day["date"]), "inner")
+    return joined.select(dropped["date"], "reason", F.col("dropped").cast("bigint").alias("dropped"),
+                         F.col("lines").cast("bigint").alias("lines"),
+                         (F.col("dropped") / F.col("lines")).cast("double").alias("share"))
+
+
+def sales_orphan_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    return orphan_rate_daily(*_bronze(spark, root))
+
+
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_value_quantiles(silver_sales(*_bronze(spark, root)))
 
@@ -380,3 +400,13 @@ RULE_METRICS_SQL = "\nUNION ALL\n".join(
        f"CAST(count(*) AS BIGINT) AS evaluated, CAST(count_if({r.predicate}) AS BIGINT) AS passed, "
        f"CAST(count(*) - count_if({r.predicate}) AS BIGINT) AS failed FROM ({GOLD_VALIDATED_SQL})"
        for r in GOLD_RULES])
+
+ORPHAN_RATE_DAILY_SQL = f"""
+WITH o AS (SELECT *, CAST(timezone('UTC', order_date) AS DATE) AS date FROM shop_orders),
+d AS (SELECT CAST(timezone('UTC', order_date) AS DATE) AS date, reason, count(*) AS dropped
+      FROM ({ORPHAN_ORDERS_SQL}) GROUP BY ALL),
+n AS (SELECT date, count(*) AS lines FROM o GROUP BY date)
+SELECT d.date, d.reason, CAST(d.dropped AS BIGINT) AS dropped, CAST(n.lines AS BIGINT) AS lines,
+       CAST(d.dropped AS DOUBLE) / n.lines AS share
+FROM d JOIN n ON d.date IS NOT DISTINCT FROM n.date
+"""

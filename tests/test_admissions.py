@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 import math
 import os
 from datetime import datetime, timedelta, timezone
@@ -188,3 +189,17 @@ def test_rerun_after_partial_failure(spark, root, feed):
     assert_same_rows(store.read("dim_patient"), want)
     files = store.read("fact_admission").inputFiles()
     assert len(files) <= 8
+
+
+def test_stay_by_department(spark, root, feed):
+    net = py_net(feed)
+    facts = py_facts(net, py_patient_dim(feed, [(0, 119, D(1))]), py_departments(feed, [(0, 119)]), D(1))
+    groups = defaultdict(list)
+    for f in facts:
+        groups[(f[8], f[3], f[4])].append(f)
+    want = []
+    for (sk, dept, hosp), fs in groups.items():
+        stays = [f[9] for f in fs if f[9] is not None]
+        want.append((sk, dept, hosp, len(fs), sum(1 for f in fs if f[6] is None),
+                     sum(stays) / len(stays) if stays else None, max(stays) if stays else None))
+    assert_same_rows(A.admission_stay_by_department(spark, root), want)

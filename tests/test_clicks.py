@@ -132,3 +132,17 @@ def test_decode_flags_malformed(spark):
     assert None in got and got[None].corrupt_record.startswith('{"event_id": "y"')
     assert got["z"].quantity is None and got["z"].corrupt_record is not None
     assert got["w"].event_time is None and got["w"].corrupt_record is not None
+
+
+def test_funnel_by_source_matches_brute_force(spark, root):
+    rows = pq.read_table(f"{root}/click_events.parquet").to_pylist()
+    first = {}
+    for r in rows:
+        k = (r["event_time"], r["event_id"])
+        if r["session_id"] not in first or k < first[r["session_id"]][0]:
+            first[r["session_id"]] = (k, r["traffic_source"])
+    groups = defaultdict(list)
+    for r in rows:
+        groups[first[r["session_id"]][1]].append(r)
+    want = [(g,) + t for g, rs in groups.items() for t in _brute_funnel(rs)]
+    assert_same_rows(K.click_funnel_by_source(spark, root), want)

@@ -54,3 +54,7 @@ def test_handworked_case(spark):
     got = capture_changes(snaps, ["id"], ["name", "city"]).where("_commit_version = 2").collect()
     assert Counter((r.id, r._change_type) for r in got) == Counter(
         {(2, "update_preimage"): 1, (2, "update_postimage"): 1, (3, "delete"): 1, (4, "insert"): 1})
+
+
+def test_change_summary(spark, root):
+    assert_same_rows(M.crm_change_summary(spark, root), duck(root, M.CHANGE_SUMMARY_SQL))

@@ -106,3 +106,7 @@ def test_materialize_sinks(spark, tmp_path):
     create_table(spark, "tessera_test_empty", df.schema, str(tmp_path / "empty"))
     create_table(spark, "tessera_test_empty", df.schema, str(tmp_path / "empty"))
     assert spark.read.table("tessera_test_empty").count() == 0
+
+
+def test_orphan_rate_daily(spark, root):
+    assert_same_rows(S.sales_orphan_rate_daily(spark, root), duck(root, S.ORPHAN_RATE_DAILY_SQL))

@@ -9,7 +9,8 @@ gathers a session's events into one place:
   it, and so on. The greedy earliest match decides whether steps 1..k occur
   in order as a subsequence, and a minimum ignores re-delivered copies. Each
   link is a join of one step's events to one row per session, so adaptive
-  skew handling can split the hot session's partition;
+  skew handling can split the hot session's partition; the step counts are
+  then one aggregate over the depth each session reached;
 * inactivity-gap sessions are found in two levels: first within fixed time
   chunks per user (the window sorts one user-chunk, not a whole user), then
   the chunk-level pieces (a handful per user and chunk) are stitched where
@@ -87,55 +88,49 @@ def funnel_reach(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
     return out
 
 
-def funnel_by_attribute(events: DataFrame, attribute: str, steps: Sequence[str] = FUNNEL_STEPS,
-                        session_col: str = "session_id") -> DataFrame:
-    """The ordered funnel split by an attribute of each session's first event.
+def session_depth(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
+                  session_col: str = "session_id") -> DataFrame:
+    """``(session, _depth)``: the last step each session reaches in order (sessions reaching none omitted)."""
+    return (funnel_reach(events, steps, session_col).groupBy(session_col)
+            .agg(F.max("step_no").alias("_depth")))
 
-    The attribute comes from the first event in (event_time, event_id) order
-    (a partial aggregate per session); a null attribute is a group of its
-    own. A session's depth is the last step it reaches in order, and a group's
-    count at step k is the number of its sessions with depth >= k, so every
-    step of every group is listed without joining groups to steps.
-    """
-    first = (events.groupBy(session_col)
-             .agg(F.min(F.struct("event_time", "event_id", attribute)).alias("_f"))
-             .select(session_col, F.col(f"_f.{attribute}").alias(attribute)))
-    depth = funnel_reach(events, steps, session_col).groupBy(session_col).agg(F.max("step_no").alias("_d"))
-    per_session = first.join(depth, session_col, "left").select(
-        attribute, F.coalesce(F.col("_d"), F.lit(0)).alias("_d"))
-    counts = per_session.groupBy(attribute).agg(
-        *[F.count_if(F.col("_d") >= k).alias(f"_s{k}") for k in range(1, len(steps) + 1)])
+
+def _funnel_rows(depths: DataFrame, steps: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
+    """One aggregate of ``count_if(depth >= k)`` per group, unpivoted to one row per step."""
+    counts = depths.groupBy(*group_cols).agg(
+        *[F.count_if(F.col("_depth") >= k).alias(f"_s{k}") for k in range(1, len(steps) + 1)])
     rows = F.array(*[F.struct(F.lit(k).alias("step_no"), F.lit(step).alias("step"),
                               F.col(f"_s{k}").cast("bigint").alias("sessions"),
-                              (F.col(f"_s{k - 1}") if k > 1 else F.lit(None).cast("bigint")).alias("_prev"))
+                              (F.col(f"_s{k - 1}") if k > 1 else F.lit(None)).cast("bigint").alias("_prev"))
                      for k, step in enumerate(steps, start=1)])
-    long = counts.select(attribute, F.inline(rows))
     prev = F.col("_prev")
-    return long.select(
-        attribute, "step_no", "step", "sessions",
+    return counts.select(*group_cols, F.inline(rows)).select(
+        *group_cols, "step_no", "step", "sessions",
         F.when(prev.isNull() | (prev == 0), F.lit(None)).otherwise(F.col("sessions") / prev)
         .cast("double").alias("conversion"),
         F.when(prev.isNull(), F.lit(0)).otherwise(prev - F.col("sessions")).cast("bigint").alias("drop_off"))
 
 
-def funnel_table(reach: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Sessions per step with conversion and drop-off from the previous step; every step listed."""
-    spark = reach.sparkSession
-    names = spark.createDataFrame(list(enumerate(steps, start=1)), "step_no int, step string")
-    counts = reach.groupBy("step_no").agg(F.count(F.lit(1)).alias("sessions"))
-    w = Window.partitionBy(F.lit(0)).orderBy("step_no")
-    prev = F.lag("sessions").over(w)
-    joined = names.join(counts, "step_no", "left").select(
-        "step_no", "step", F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint").alias("sessions"))
-    return joined.select(
-        "step_no", "step", "sessions",
-        F.when(prev.isNull() | (prev == 0), F.lit(None)).otherwise(F.col("sessions") / prev)
-        .cast("double").alias("conversion"),
-        F.when(prev.isNull(), F.lit(0)).otherwise(prev - F.col("sessions")).cast("bigint").alias("drop_off"))
+def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
+                   session_col: str = "session_id") -> DataFrame:
+    """Sessions reaching each step in order, with conversion and drop-off; every step listed."""
+    return _funnel_rows(session_depth(events, steps, session_col), steps, [])
+
 
+def funnel_by_attribute(events: DataFrame, attribute: str, steps: Sequence[str] = FUNNEL_STEPS,
+                        session_col: str = "session_id") -> DataFrame:
+    """The ordered funnel split by an attribute of each session's first event.
 
-def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    return funnel_table(funnel_reach(events, steps), steps)
+    The attribute comes from the first event in (event_time, event_id) order
+    (a partial aggregate per session); a null attribute is a group of its
+    own, and every group with a session is listed with all steps.
+    """
+    first = (events.groupBy(session_col)
+             .agg(F.min(F.struct("event_time", "event_id", attribute)).alias("_f"))
+             .select(session_col, F.col(f"_f.{attribute}").alias(attribute)))
+    depths = first.join(session_depth(events, steps, session_col), session_col, "left").select(
+        attribute, F.coalesce(F.col("_depth"), F.lit(0)).alias("_depth"))
+    return _funnel_rows(depths, steps, [attribute])
 
 
 def gap_sessions(events: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 300,

@@ -95,5 +95,18 @@ def decode_json(text: Column, schema: StructType) -> Column:
     return F.from_json(text, with_corrupt_column(schema), DECODE_OPTIONS)
 
 
+def decode_events(messages, schema: StructType, value_col: str = "value"):
+    """The fields of ``schema`` and ``corrupt_record`` decoded from a text or binary value column.
+
+    Works on batch and streaming frames alike; other columns are kept.
+    """
+    value = F.col(value_col)
+    text = F.decode(value, "UTF-8") if dict(messages.dtypes)[value_col] == "binary" else value
+    parsed = messages.withColumn("_e", decode_json(text, schema))
+    keep = [c for c in messages.columns if c != value_col]
+    return parsed.select(*keep, *[F.col(f"_e.{f.name}").alias(f.name) for f in schema.fields],
+                         F.col(f"_e.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN))
+
+
 def field_names(schema: StructType) -> Sequence[str]:
     return [f.name for f in schema.fields]

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,19 +111,6 @@ def detect_changes(staged: DataFrame, dim: DataFrame, spec: Scd2Spec,
             .select(*staged.columns, kind_column))
 
 
-def last_load_micros(dim: DataFrame, spec: Scd2Spec) -> int | None:
-    """Latest interval boundary in the dimension as epoch microseconds, None when empty."""
-    latest = F.greatest(F.col(spec.valid_from), F.col(spec.valid_to))
-    return dim.agg(F.max(F.unix_micros(latest))).first()[0]
-
-
-def check_as_of(dim: DataFrame, spec: Scd2Spec, as_of) -> None:
-    """Reject a load whose ``as_of`` is not later than every recorded change."""
-    last = last_load_micros(dim, spec)
-    if last is not None and epoch_micros(as_of) <= last:
-        raise ValueError(f"load time {as_of} is not later than the last recorded change")
-
-
 def scd2_apply(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec, as_of,
                single_pass: bool = False) -> DataFrame:
     """Next state of the dimension after one load; new versions have a null surrogate key.
@@ -201,12 +189,25 @@ def scd2_load(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec, as_of,
     start = 0
     if dim is not None:
         last, start = dimension_stats(dim, spec)
-        if check_time and last is not None and epoch_micros(as_of) <= last:
-            raise ValueError(f"load time {as_of} is not later than the last recorded change")
+        if check_time:
+            check_as_of(last, as_of)
     nxt = scd2_apply(dim, staged, spec, as_of, single_pass=single_pass)
     return assign_version_keys(nxt, spec, start)
 
 
+def check_as_of(last_micros: int | None, as_of) -> None:
+    """Reject a load whose ``as_of`` is not later than the last recorded change."""
+    if last_micros is not None and epoch_micros(as_of) <= last_micros:
+        raise ValueError(f"load time {as_of} is not later than the last recorded change")
+
+
+def scd2_with_surrogate(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
+    """A type-2 load whose new versions get the next surrogate keys (``spec.surrogate`` required)."""
+    if not spec.surrogate:
+        raise ValueError("the dimension layout names no surrogate key column")
+    return scd2_load(dim, staged, spec, as_of)
+
+
 def integrity_report(dim: DataFrame, spec: Scd2Spec, key: str | None = None) -> DataFrame:
     """Keys whose versions break the type-2 invariants, one row per (key, problem).
 

@@ -99,6 +99,12 @@ def stage_patients(net: DataFrame) -> DataFrame:
     return patient_hash(latest_admission(net)).select("patient_id", "gender", "age", "row_hash")
 
 
+def scd2_from_changes(dim: DataFrame | None, changes: DataFrame, as_of, first: int | None = None,
+                      last: int | None = None) -> DataFrame:
+    """Next patient dimension from a range of change rows: net changes, latest admission, load."""
+    return scd2_load(dim, stage_patients(net_changes(changes, first, last)), PATIENT_SPEC, as_of)
+
+
 def department_pairs(net: DataFrame) -> DataFrame:
     return net.select("department", "hospital_id").distinct()
 

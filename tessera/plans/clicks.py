@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.json_codec import (CLICK_EVENT_SCHEMA, CORRUPT_COLUMN, decode_json,
-                                          encode_keyed_json, field_names, json_object)
+from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, decode_events, encode_keyed_json, field_names
 from tessera.operators.quality import Rule, rule_counts
 from tessera.operators.relational import drop_copies
 from tessera.operators.sessions import (daily_active, funnel_by_attribute, gap_sessions, ordered_funnel,
@@ -79,9 +78,7 @@ def write_click_lines(events: DataFrame, folder: str) -> None:
 
 def decode_click_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Typed events plus ``corrupt_record`` from a column of JSON lines."""
-    parsed = lines.select(decode_json(F.col(text_col), CLICK_EVENT_SCHEMA).alias("_e"))
-    return parsed.select(*[F.col(f"_e.{c}").alias(c) for c in CLICK_COLUMNS],
-                         F.col(f"_e.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN))
+    return decode_events(lines.select(text_col), CLICK_EVENT_SCHEMA, text_col)
 
 
 def read_click_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tessera.functions.scalars import date_parts, line_total
 from tessera.operators.quality import (DROP, FAIL, WARN, Rule, enforce_fail_rules, expect_or_drop,
                                        quarantine, rule_counts)
-from tessera.operators.relational import latest_per_key
+from tessera.operators.relational import latest_per_key, star_join
 from tessera.plans.common import run_store
 from tessera.sources.sinks import materialize
 from tessera.sources.store import TableStore
@@ -84,8 +84,7 @@ def silver_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     """Inner join of order lines to customers, then products; the ten silver columns."""
     c = customers.select("customer_id", F.col("name").alias("customer_name"), "city")
     p = products.select("product_id", F.col("name").alias("product_name"), "category", "price")
-    joined = orders.join(c, "customer_id", "inner").join(p, "product_id", "inner")
-    return joined.select(*SALES_COLUMNS)
+    return star_join(orders, [(c, ["customer_id"]), (p, ["product_id"])]).select(*SALES_COLUMNS)
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from tessera.operators.quality import Rule, rule_counts
 from tessera.sources.tables import read_table
 
 SHOP_FIELDS = list(field_names(SHOP_EVENT_SCHEMA))
-DECODED_COLUMNS = (["partition", "offset", "broker_time", "message_key"] + SHOP_FIELDS + [CORRUPT_COLUMN])
 
 # The e-commerce event contract: value domains, as published.
 EVENT_TYPES = ["page_view", "product_view", "add_to_cart", "checkout", "payment"]

@@ -203,3 +203,10 @@ def test_stay_by_department(spark, root, feed):
         want.append((sk, dept, hosp, len(fs), sum(1 for f in fs if f[6] is None),
                      sum(stays) / len(stays) if stays else None, max(stays) if stays else None))
     assert_same_rows(A.admission_stay_by_department(spark, root), want)
+
+
+def test_scd2_from_changes_two_loads(spark, root, feed):
+    f = read_table(spark, root, "patient_feed")
+    first = A.scd2_from_changes(None, f, D(1), 0, 59).cache()
+    second = A.scd2_from_changes(first, f, D(2), 60, 119)
+    assert_same_rows(second, _dim_rows(py_patient_dim(feed, [(0, 59, D(1)), (60, 119, D(2))])))

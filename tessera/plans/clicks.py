@@ -1,4 +1,4 @@
-"""Clickstream events: de-duplication, contract checks, sessions, funnels and JSON lines.
+"""Clickstream events: de-duplication, event rules, sessions, funnels and JSON lines.
 
 Click events arrive as JSON lines with 16 fields; about 2% are
 re-delivered copies, and rows sharing an ``event_id`` are identical, so one
@@ -24,7 +24,7 @@ from tessera.sources.tables import read_table
 
 CLICK_COLUMNS = list(field_names(CLICK_EVENT_SCHEMA))
 
-# The clickstream event contract: value domains of each field, as published.
+# Value domains of clickstream event fields, as published with the event format.
 EVENT_TYPES = ["page_view", "product_click", "add_to_cart", "checkout_start", "purchase", "cart_abandon"]
 CATEGORIES = ["electronics", "books", "fashion", "home", "sports"]
 DEVICES = ["mobile", "desktop", "tablet"]
@@ -61,7 +61,7 @@ def dedup_clicks(events: DataFrame) -> DataFrame:
 
 
 def validate_clicks(events: DataFrame) -> DataFrame:
-    """``rule, checked, failed`` for every contract rule over all rows."""
+    """``rule, checked, failed`` for every event rule over all rows."""
     return rule_counts(events, CLICK_RULES).select(
         "rule", F.col("evaluated").alias("checked"), "failed")
 

@@ -3,7 +3,7 @@
 Messages carry the session id as key and a 10-field JSON object as value.
 Decoding keeps every message (re-deliveries included), types the fields and
 flags values that are not a complete JSON object or have a field that does
-not fit its type. The contract checks count domain violations per rule, and
+not fit its type. The event rules count value-domain violations per rule, and
 encoding is the inverse of decoding.
 """
 
@@ -19,7 +19,7 @@ from tessera.sources.tables import read_table
 
 SHOP_FIELDS = list(field_names(SHOP_EVENT_SCHEMA))
 
-# The e-commerce event contract: value domains, as published.
+# Value domains of e-commerce event fields, as published with the event format.
 EVENT_TYPES = ["page_view", "product_view", "add_to_cart", "checkout", "payment"]
 PAYMENT_METHODS = ["credit_card", "paypal", "pix", "debit_card"]
 

@@ -3,10 +3,11 @@
 Each clustering column is mapped to a range bucket (its rank among
 boundaries drawn from a bounded sample), the bucket numbers are
 bit-interleaved into one Z value, and the rows are range-partitioned into
-``num_files`` partitions on (Z, columns) and sorted within each. Interleaving
-bucket numbers rather than raw values works for text and booleans alike, and
-adding the raw columns to the range key lets Spark split a Z value that holds
-many rows instead of writing one huge file. One column needs no interleave.
+``num_files`` partitions on (Z, columns, row hash) and sorted within each.
+Interleaving bucket numbers rather than raw values works for text and
+booleans alike, and the trailing columns and row hash let Spark split a
+value that holds many rows across files instead of writing one huge file.
+One column needs no interleave.
 The rows are unchanged; only their placement is.
 """
 
@@ -63,15 +64,18 @@ def interleave_bits(buckets: Sequence[Column], bits: int) -> Column:
 def zorder_layout(df: DataFrame, cols: Sequence[str], num_files: int) -> DataFrame:
     """The rows of ``df`` arranged into at most ``num_files`` partitions, clustered on ``cols``."""
     cols = list(cols)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
     if len(cols) == 1:
-        return df.repartitionByRange(num_files, F.col(cols[0])).sortWithinPartitions(cols[0])
+        return (df.withColumn("_spread", spread)
+                .repartitionByRange(num_files, F.col(cols[0]), F.col("_spread"))
+                .sortWithinPartitions(cols[0], "_spread").drop("_spread"))
     bits = min(10, max(4, math.ceil(math.log2(max(2, num_files * 16)) / len(cols))))
     buckets = [bucket_of(F.col(c), sample_boundaries(df, c, 2 ** bits)) for c in cols]
     z = interleave_bits(buckets, bits)
-    return (df.withColumn("_z", z)
-            .repartitionByRange(num_files, F.col("_z"), *[F.col(c) for c in cols])
+    return (df.withColumn("_z", z).withColumn("_spread", spread)
+            .repartitionByRange(num_files, F.col("_z"), *[F.col(c) for c in cols], F.col("_spread"))
             .sortWithinPartitions("_z", *cols)
-            .drop("_z"))
+            .drop("_z", "_spread"))
 
 
 def zorder_rewrite(store: TableStore, name: str, cols: Sequence[str], num_files: int,

@@ -74,3 +74,14 @@ def test_upsert_touches_each_key_once(spark, target, source):
             assert (r.name, r.city) == target[r.id] and r.action == "unchanged"
         if r.id not in target:
             assert r.action == "inserted"
+
+
+def test_clustering_splits_a_hot_value(spark):
+    from tessera.operators.layout import zorder_layout
+    rows = [("hot", i) for i in range(600)] + [(f"k{i:04d}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    for cols in (["k"], ["k", "v"]):
+        laid = zorder_layout(df, cols, 4)
+        sizes = [r[1] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 1200 and max(sizes) < 600
+        assert Counter(laid.collect()) == Counter(df.collect())

@@ -33,11 +33,16 @@ MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str,
                    options: Mapping[str, str] | None = None) -> DataFrame:
-    """A streaming read of a Kafka topic (needs the Kafka connector on the classpath)."""
+    """A streaming read of a Kafka topic (needs the Kafka connector on the classpath).
+
+    ``options`` are passed as given: source options such as
+    ``startingOffsets`` or ``maxOffsetsPerTrigger`` by name, consumer
+    properties (security, timeouts) with their ``kafka.`` prefix.
+    """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", "earliest"))
     for k, v in (options or {}).items():
-        reader = reader.option(k if k.startswith(("kafka.", "max", "min", "fail")) else f"kafka.{k}", v)
+        reader = reader.option(k, v)
     return reader.load()
 
 

@@ -108,6 +108,13 @@ def test_three_loads_and_replay(spark, root):
     assert_same_rows(as_of, [r[:6] + r[7:8] for r in _rows(two) if r[6]])
 
 
+def test_three_loads_keep_type2_laws(spark, root):
+    from tessera.operators.scd import integrity_report
+    dim = C.customer_dim_three_loads(spark, root)
+    assert integrity_report(dim, C.CASEFOLD_SPEC).count() == 0
+    assert dim.where("is_current").count() == dim.select("customer_id").distinct().count()
+
+
 def test_merge_as_written_lags_one_run(spark, root):
     recs = _records(root)
     model = py_scd2(recs, [(1, T(1)), (2, T(2))], single_pass=True)

@@ -30,7 +30,7 @@ def test_session_stream_restarts_and_drops_copies(spark):
     first = [("a", 0, "u1", "s1", "page_view"), ("b", 10, "u1", "s1", "purchase"), ("c", 45, "u1", "s1", "page_view"),
              ("d", 5, "u2", "s2", "page_view")]
     second = [("b", 10, "u1", "s1", "purchase"), ("e", 200, "u2", "s3", "page_view"),
-              ("f", 400, "u3", "s4", "page_view")]
+              ("f", 400, "u3", "s4", "page_view"), ("g", 20, "u9", "s9", "page_view")]
     _clicks(spark, first).coalesce(1).write.mode("append").parquet(src)
     CS.run_session_rollup_stream(spark, src, sink, cp)
     _clicks(spark, second).coalesce(1).write.mode("append").parquet(src)
@@ -38,7 +38,8 @@ def test_session_stream_restarts_and_drops_copies(spark):
     got = spark.read.parquet(sink)
     every = _clicks(spark, first + second).dropDuplicates(["event_id"])
     closed = gap_sessions(every).where(F.col("session_end") <= F.lit(T0 + timedelta(minutes=400 - 60)))
-    assert Counter(got.collect()) == Counter(closed.collect())
+    # Event "g" arrives behind the watermark, so its session is not fixed; all others are.
+    assert Counter(got.where("user_id <> 'u9'").collect()) == Counter(closed.where("user_id <> 'u9'").collect())
     assert got.count() == got.select("user_id", "session_start").distinct().count()
 
 

@@ -110,3 +110,24 @@ def test_materialize_sinks(spark, tmp_path):
 
 def test_orphan_rate_daily(spark, root):
     assert_same_rows(S.sales_orphan_rate_daily(spark, root), duck(root, S.ORPHAN_RATE_DAILY_SQL))
+
+
+def test_approx_quantiles_within_rank_error(spark, root):
+    import bisect
+    import math
+    from collections import defaultdict
+    groups = defaultdict(list)
+    for r in duck(root, "SELECT category, CAST(quantity * price AS DOUBLE) FROM (" + S.SILVER_JOIN_SQL +
+                  ") WHERE quantity * price IS NOT NULL"):
+        groups[r[0]].append(r[1])
+    got = S.approx_order_value_quantiles(spark, root).collect()
+    assert {r.category for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[r.category])
+        n = len(values)
+        assert r.lines == n and r.p50 <= r.p90 <= r.p99
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = bisect.bisect_left(values, v) + 1, bisect.bisect_right(values, v)
+            assert lo <= hi, f"{v} is not a value of {r.category}"
+            target = math.ceil(q * n)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n

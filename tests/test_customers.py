@@ -194,3 +194,24 @@ def test_zorder_rewrite_keeps_rows_and_clusters(spark, root):
     overlaps = sum(1 for a, b in zip(ranges, ranges[1:]) if b[0] < a[1])
     assert overlaps <= len(ranges) // 2
     del glob
+
+
+def test_surrogate_dimension_matches_model(spark, root):
+    recs = _records(root)
+    dim, top = {}, 0
+    for load, as_of in [(1, T(1)), (2, T(2))]:
+        staged = py_latest(recs, load)
+        for cid in sorted(staged, key=lambda s: s.encode()):
+            r = staged[cid]
+            h = trimmed(r["customer_name"], r["email"], r["phone"])
+            cur = [v for v in dim.get(cid, []) if v[8]]
+            if cur and cur[0][5] == h:
+                continue
+            if cur:
+                i = dim[cid].index(cur[0])
+                dim[cid][i] = cur[0][:7] + (as_of, False) + cur[0][9:]
+            top += 1
+            dim.setdefault(cid, []).append((top, cid, r["customer_name"], r["email"], r["phone"], h, as_of,
+                                            None, True, as_of))
+    want = [v[:6] + (v[6], v[7], v[8], v[9]) for vs in dim.values() for v in vs]
+    assert_same_rows(C.customer_dim_surrogate(spark, root), want)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.scalars import date_parts, line_total
 from tessera.operators.quality import (DROP, FAIL, WARN, Rule, enforce_fail_rules, expect_or_drop,
-                                       quarantine, rule_counts)
+                                       expect_or_fail, quarantine, rule_counts)
 from tessera.operators.relational import latest_per_key, star_join
 from tessera.plans.common import run_store
 from tessera.sources.sinks import materialize
@@ -138,6 +138,30 @@ def approx_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFram
                     F.col("_q")[2].cast("double").alias("p99")))
 
 
+def sales_pipeline(customers: DataFrame, products: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """The sales layers as lazy named frames: silver ``sales`` and gold ``daily_sales``."""
+    silver = silver_sales(orders, customers, products)
+    return {"sales": silver, "daily_sales": daily_revenue(silver)}
+
+
+def validated_sales_pipeline(customers: DataFrame, products: DataFrame,
+                             orders: DataFrame) -> dict[str, DataFrame]:
+    """The validated layers as lazy named frames, plus ``rule_metrics``.
+
+    ``gold_sales`` carries the fail rule as an assertion, so evaluating it
+    stops on a negative or null total. To store the layers with the rules
+    counted in the writing pass, use :func:`refresh_validated_sales`.
+    """
+    candidates = order_candidates(silver_sales(orders, customers, products))
+    silver = expect_or_drop(candidates, [r for r in SILVER_RULES if r.action == DROP])
+    gold = with_total_value(silver)
+    metrics = rule_counts(candidates, SILVER_RULES, "silver_sales").unionByName(
+        rule_counts(gold, GOLD_RULES, "gold_sales"))
+    return {"silver_sales": silver,
+            "gold_sales": expect_or_fail(gold, [r for r in GOLD_RULES if r.action == FAIL]),
+            "fraud_orders": quarantine(silver, FRAUD_PREDICATE), "rule_metrics": metrics}
+
+
 # -- jobs ----------------------------------------------------------------------
 
 def _bronze(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -281,10 +305,8 @@ def sales_fraud_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_rule_metrics(spark: SparkSession, root: str) -> DataFrame:
-    candidates = order_candidates(silver_sales(*_bronze(spark, root)))
-    silver = expect_or_drop(candidates, [r for r in SILVER_RULES if r.action == DROP])
-    return rule_counts(candidates, SILVER_RULES, "silver_sales").unionByName(
-        rule_counts(with_total_value(silver), GOLD_RULES, "gold_sales"))
+    orders, customers, products = _bronze(spark, root)
+    return validated_sales_pipeline(customers, products, orders)["rule_metrics"]
 
 
 def sales_validated_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -131,3 +131,12 @@ def test_approx_quantiles_within_rank_error(spark, root):
             assert lo <= hi, f"{v} is not a value of {r.category}"
             target = math.ceil(q * n)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_pipelines_as_named_frames(spark, root):
+    orders, customers, products = S._bronze(spark, root)
+    layers = S.sales_pipeline(customers, products, orders)
+    assert_same_rows(layers["daily_sales"], duck(root, S.DAILY_REVENUE_SQL))
+    validated = S.validated_sales_pipeline(customers, products, orders)
+    assert_same_rows(validated["fraud_orders"], duck(root, S.FRAUD_ORDERS_SQL))
+    assert_same_rows(validated["gold_sales"], duck(root, S.GOLD_VALIDATED_SQL))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import row_hash_casefold, row_hash_trimmed
@@ -125,6 +125,27 @@ def _dimension(spark: SparkSession, root: str, loads: Sequence[int], replay: Seq
     return store, run_loads(store, "dim_customer", _records(spark, root), plan, spec)
 
 
+def change_attribution(dim: DataFrame, spec: Scd2Spec = CASEFOLD_SPEC,
+                       tracked: tuple[str, ...] = ("customer_name", "email", "phone")) -> DataFrame:
+    """Per load time: versions opened, how many for new keys and for changed keys, and how many
+    changed versions differ from their predecessor in each tracked column (compared as the hash
+    compares them: lower-cased, nulls equal).
+
+    The predecessor comes from a window per business key, whose size is the
+    number of loads, so no key is hot.
+    """
+    w = Window.partitionBy(*spec.keys).orderBy(spec.valid_from)
+    prev = {c: F.lag(F.lower(F.col(c))).over(w) for c in tracked}
+    first = F.lag(spec.valid_from).over(w).isNull()
+    marked = dim.select(F.col(spec.valid_from).alias("load_time"), first.alias("_new"),
+                        *[(~first & ~F.lower(F.col(c)).eqNullSafe(prev[c])).alias(f"_d_{c}") for c in tracked])
+    return marked.groupBy("load_time").agg(
+        F.count(F.lit(1)).cast("bigint").alias("opened"),
+        F.count_if("_new").cast("bigint").alias("new_keys"),
+        F.count_if(~F.col("_new")).cast("bigint").alias("changed_keys"),
+        *[F.count_if(f"_d_{c}").cast("bigint").alias(f"{c}_changes") for c in tracked])
+
+
 # -- queries over a folder of tables ---------------------------------------------
 
 def latest_customer_record(spark: SparkSession, root: str) -> DataFrame:
@@ -188,6 +209,11 @@ def customer_dim_integrity(spark: SparkSession, root: str) -> DataFrame:
     return integrity_report(customer_dim_merge_as_written(spark, root), CASEFOLD_SPEC)
 
 
+def customer_dim_history_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Change attribution per load of the history built by loads 1-3 and a replay of load 3."""
+    return change_attribution(customer_dim_three_loads(spark, root))
+
+
 def customer_dim_zorder(spark: SparkSession, root: str, num_files: int = 8) -> DataFrame:
     store, _ = _dimension(spark, root, [1, 2])
     zorder_rewrite(store, "dim_customer", ["customer_id", "is_current"], num_files, tag="zorder")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json_codec import (CORRUPT_COLUMN, SHOP_EVENT_SCHEMA, decode_json,
                                           encode_keyed_json, field_names)
+from tessera.functions.scalars import utc_date
 from tessera.operators.quality import Rule, rule_counts
 from tessera.sources.tables import read_table
 
@@ -79,6 +80,17 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(*encode_keyed_json(SHOP_EVENT_SCHEMA, "session_id"))
 
 
+def late_arrivals(decoded: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per partition and UTC broker date: well-formed messages with an event time, how many reached
+    the broker more than ``late_after_seconds`` after their event time, and the largest delay."""
+    timed = good_events(decoded).where(F.col("event_time").isNotNull())
+    delay = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / F.lit(1_000_000)
+    return (timed.groupBy("partition", utc_date("broker_time").alias("date"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("messages"),
+                 F.count_if(delay > late_after_seconds).cast("bigint").alias("late_messages"),
+                 F.max(delay).cast("double").alias("max_delay_seconds")))
+
+
 # -- queries over a folder of tables ---------------------------------------------
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +107,7 @@ def shop_event_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def shop_message_encode(spark: SparkSession, root: str) -> DataFrame:
     return encode_events(good_events(decode_messages(_messages(spark, root), keep_presence=True)))
+
+
+def shop_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return late_arrivals(decode_messages(_messages(spark, root), keep_presence=True))

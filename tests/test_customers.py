@@ -215,3 +215,22 @@ def test_surrogate_dimension_matches_model(spark, root):
                                             None, True, as_of))
     want = [v[:6] + (v[6], v[7], v[8], v[9]) for vs in dim.values() for v in vs]
     assert_same_rows(C.customer_dim_surrogate(spark, root), want)
+
+
+def test_history_stats_match_model(spark, root):
+    recs = _records(root)
+    model = py_scd2(recs, [(1, T(1)), (2, T(2)), (3, T(3)), (3, T(4))])
+    stats = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for vs in model.values():
+        vs = sorted(vs, key=lambda v: v["effective_from"])
+        for i, v in enumerate(vs):
+            s = stats[v["effective_from"]]
+            s[0] += 1
+            if i == 0:
+                s[1] += 1
+                continue
+            s[2] += 1
+            for j, c in enumerate(("customer_name", "email", "phone")):
+                a, b = vs[i - 1][c], v[c]
+                s[3 + j] += (a.lower() if a is not None else None) != (b.lower() if b is not None else None)
+    assert_same_rows(C.customer_dim_history_stats(spark, root), [(t, *s) for t, s in stats.items()])

@@ -116,3 +116,18 @@ def test_encode_round_trips(spark, root):
     good = S.good_events(S.decode_messages(spark.read.parquet(f"{root}/shop_messages.parquet"), keep_presence=True))
     assert_same_rows(back.select(*S.SHOP_FIELDS), [tuple(r) for r in good.select(*S.SHOP_FIELDS).collect()])
     assert back.where("corrupt_record IS NOT NULL").count() == 0
+
+
+def test_late_arrivals_match_python(spark, root):
+    from collections import defaultdict
+    raw = pq.read_table(f"{root}/shop_messages.parquet").to_pylist()
+    groups = defaultdict(list)
+    for r in raw:
+        d = dict(zip(["partition", "offset", "broker_time", "message_key"] + S.SHOP_FIELDS + ["corrupt_record"],
+                     py_decode(r)))
+        if r["value"] is None or d["corrupt_record"] is not None or d["event_time"] is None:
+            continue
+        delay = (d["broker_time"] - d["event_time"]).total_seconds()
+        groups[(d["partition"], d["broker_time"].astimezone(timezone.utc).date())].append(delay)
+    want = [(p, day, len(v), sum(1 for x in v if x > 3600), max(v)) for (p, day), v in groups.items()]
+    assert_same_rows(S.shop_late_arrivals(spark, root), want)

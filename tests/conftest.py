@@ -20,7 +20,11 @@ TABLES = ["shop_customers", "shop_products", "shop_orders", "customer_records",
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """A table folder under TEST_DATA_DIR; tests of a folder that is not there are skipped."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no table folder {name} under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -5,13 +5,12 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 import math
-import os
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_dir, duck
 from tessera.plans import admissions as A
 from tessera.plans.common import run_store
 from tessera.sources.tables import read_table
@@ -100,7 +99,7 @@ def D(day):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from collections import defaultdict
 from datetime import timezone
 from decimal import Decimal
@@ -11,14 +10,14 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_dir, duck
 from tessera.plans import clicks as K
 from tessera.operators.sessions import FUNNEL_STEPS, ordered_funnel
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return data_dir(request.param)
 
 
 @pytest.mark.parametrize("name,sql", [

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_dir, duck
 from tessera.plans import crm as M
 from tessera.operators.changes import apply_changes, capture_changes
 from tessera.sources.tables import read_table
@@ -15,7 +14,7 @@ from tessera.sources.tables import read_table
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return data_dir(request.param)
 
 
 @pytest.mark.parametrize("name,sql", [

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_dir, duck
 from tessera.plans import customers as C
 
 
@@ -74,7 +74,7 @@ def T(day, hour=0):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
     import os
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return data_dir(request.param)
 
 
 def test_latest_record_matches_sql(spark, root):

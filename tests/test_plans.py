@@ -3,10 +3,11 @@ and filters and column pruning reach the Parquet scans."""
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
+from conftest import data_dir
+
 from tessera.plans import admissions, clicks, crm, customers, sales, shop
 from tessera.sources.tables import read_table
 
@@ -35,7 +36,7 @@ def _plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.mark.parametrize("fn", LAZY_QUERIES, ids=lambda f: f.__name__)

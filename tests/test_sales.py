@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_dir, duck
 from tessera.operators.quality import FAIL, Rule, RuleViolation, expect_or_fail, rule_counts
 from tessera.plans import sales as S
 from tessera.plans.common import run_store
@@ -16,7 +15,7 @@ from tessera.plans.common import run_store
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return data_dir(request.param)
 
 
 @pytest.mark.parametrize("name,sql", [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 import re
 from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -11,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, data_dir
 from tessera.plans import shop as S
 
 ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?$")
@@ -78,7 +77,7 @@ def py_decode(row):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return data_dir(request.param)
 
 
 def test_decode_matches_python(spark, root):

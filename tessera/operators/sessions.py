@@ -133,12 +133,14 @@ def funnel_by_attribute(events: DataFrame, attribute: str, steps: Sequence[str]
     return _funnel_rows(depths, steps, [attribute])
 
 
-def gap_sessions(events: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 300,
+def gap_sessions(events: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 60,
                  user_col: str = "user_id", time_col: str = "event_time") -> DataFrame:
     """Sessions per user split where the next event is more than ``gap_seconds`` later.
 
     An event exactly ``gap_seconds`` after the previous one joins its session.
-    ``session_end`` is the last event time plus the gap.
+    ``session_end`` is the last event time plus the gap. ``chunk_seconds``
+    bounds what one task sorts for a single user; a week of one very busy
+    user becomes about ten thousand pieces for the stitching step.
     """
     gap_us = gap_seconds * 1_000_000
     t = F.unix_micros(F.col(time_col))

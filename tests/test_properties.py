@@ -85,3 +85,18 @@ def test_clustering_splits_a_hot_value(spark):
         sizes = [r[1] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 1200 and max(sizes) < 600
         assert Counter(laid.collect()) == Counter(df.collect())
+
+
+@SETTINGS
+@given(events=st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.integers(0, 20_000),
+                                 st.sampled_from(["page_view", "purchase"])), min_size=1, max_size=40))
+def test_gap_sessions_do_not_depend_on_chunk_size(spark, events):
+    from datetime import datetime, timedelta, timezone
+    from decimal import Decimal
+    from tessera.operators.sessions import gap_sessions
+    t0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    rows = [(u, t0 + timedelta(seconds=s), t, Decimal("2.50")) for u, s, t in events]
+    df = spark.createDataFrame(rows, "user_id string, event_time timestamp, event_type string, total_value decimal(18,2)")
+    results = [Counter(gap_sessions(df, gap_seconds=1800, chunk_seconds=c).collect()) for c in (7, 60, 86_400)]
+    assert results[0] == results[1] == results[2]
+    assert sum(r.events for r in results[0]) == len(events)

@@ -28,11 +28,11 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import row_hash_exact
-from tessera.functions.scalars import duration_hours, ts_literal
+from tessera.functions.scalars import duration_hours, ts_literal, utc_date
 from tessera.operators.facts import append_new_facts, lookup_composite_key, lookup_current_key
 from tessera.operators.keys import max_key, number_rows
 from tessera.operators.layout import zorder_rewrite
@@ -298,6 +298,31 @@ def stay_by_department(facts: DataFrame) -> DataFrame:
                  F.max("length_of_stay_hours").alias("max_stay_hours")))
 
 
+def readmissions(net: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per department and UTC month of admission: admissions, and readmissions, that is admissions
+    starting within ``within_days`` after the same patient's previous discharge.
+
+    The previous admission comes from a window per patient; a patient's
+    admissions are few, so no window partition is hot.
+    """
+    w = Window.partitionBy("patient_id").orderBy("admission_time")
+    prev_discharge = F.lag("discharge_time").over(w)
+    gap = F.unix_micros("admission_time") - F.unix_micros(prev_discharge)
+    flagged = net.select("department", utc_date("admission_time").alias("_day"),
+                         (gap.isNotNull() & (gap >= 0) & (gap <= F.lit(within_days * 86_400_000_000)))
+                         .alias("_readmit"))
+    month = F.trunc("_day", "month").alias("month")
+    return (flagged.groupBy("department", month)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("admissions"),
+                 F.count_if("_readmit").cast("bigint").alias("readmissions"))
+            .withColumn("readmission_rate", (F.col("readmissions") / F.col("admissions")).cast("double")))
+
+
+def patient_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    """Readmissions within 30 days per department and month, over the net admissions of the whole feed."""
+    return readmissions(net_changes(_feed(spark, root)))
+
+
 def admission_stay_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Length of stay per department over the facts of every net admission."""
     return stay_by_department(admission_fact_all(spark, root))
@@ -345,3 +370,15 @@ UNION ALL
 SELECT CAST((SELECT count(*) FROM k1) + row_number() OVER (ORDER BY department NULLS FIRST,
        hospital_id NULLS FIRST) AS BIGINT), department, hospital_id FROM new2
 """
+
+READMISSIONS_SQL = f"""
+WITH n AS ({NET_CHANGES_SQL}),
+f AS (SELECT department, CAST(timezone('UTC', admission_time) AS DATE) AS day,
+        epoch_us(admission_time) - epoch_us(lag(discharge_time) OVER (PARTITION BY patient_id
+                                                                       ORDER BY admission_time)) AS gap
+      FROM n)
+SELECT department, CAST(date_trunc('month', day) AS DATE) AS month, CAST(count(*) AS BIGINT) AS admissions,
+       CAST(count_if(coalesce(gap BETWEEN 0 AND 30 * 86400000000, false)) AS BIGINT) AS readmissions,
+       CAST(count_if(coalesce(gap BETWEEN 0 AND 30 * 86400000000, false)) AS DOUBLE) / count(*) AS readmission_rate
+FROM f GROUP BY ALL
+"""

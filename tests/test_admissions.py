@@ -209,3 +209,7 @@ def test_scd2_from_changes_two_loads(spark, root, feed):
     first = A.scd2_from_changes(None, f, D(1), 0, 59).cache()
     second = A.scd2_from_changes(first, f, D(2), 60, 119)
     assert_same_rows(second, _dim_rows(py_patient_dim(feed, [(0, 59, D(1)), (60, 119, D(2))])))
+
+
+def test_readmissions_match_sql(spark, root):
+    assert_same_rows(A.patient_readmissions(spark, root), duck(root, A.READMISSIONS_SQL))

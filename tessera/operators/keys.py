@@ -4,9 +4,10 @@
 the rows are range-partitioned on the key (Spark samples the boundaries),
 sorted within each partition and numbered locally with
 ``monotonically_increasing_id`` (partition index in the upper bits, position
-in the lower 33). A reliable checkpoint fixes that layout, the per-partition
-counts (one small row per partition) give each partition its offset, and
-the key is ``start + offset + local position + 1``. The result equals
+in the lower 33). Writing that layout once to a new folder on shared storage
+fixes it (and cuts the lineage), the per-partition counts (one small row per
+partition) give each partition its offset, and the key is
+``start + offset + local position + 1``. The result equals
 ``start + row_number() over (order by key)`` and does not depend on how the
 input was partitioned.
 """
@@ -19,7 +20,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.sources.store import ensure_checkpoint_dir
+from tessera.sources.store import shared_folder
 
 _LOCAL_BITS = 33
 
@@ -36,16 +37,17 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
     in content; positions are unique and dense regardless.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = _ordering(order_by)
     local = (F.monotonically_increasing_id()
              - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS))
-    laid_out = (df.repartitionByRange(n, *ordering)
-                .sortWithinPartitions(*ordering)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_local", local)
-                .checkpoint(eager=True))
+    folder = shared_folder(spark, "numbering")
+    (df.repartitionByRange(n, *ordering)
+     .sortWithinPartitions(*ordering)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_local", local)
+     .write.parquet(folder))
+    laid_out = spark.read.parquet(folder)
     sizes = sorted((r["_pid"], r["_rows"]) for r in
                    laid_out.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows")).collect())
     if not sizes:

@@ -133,6 +133,27 @@ def funnel_by_attribute(events: DataFrame, attribute: str, steps: Sequence[str]
     return _funnel_rows(depths, steps, [attribute])
 
 
+def cart_abandonment(events: DataFrame, session_col: str = "session_id") -> DataFrame:
+    """Per UTC day of the first cart addition and the category on it: sessions that added to the
+    cart, how many of them have no purchase, and that share.
+
+    One partial aggregate per session (earliest ``add_to_cart`` by
+    (event_time, event_id) and whether any ``purchase`` exists), then one per
+    day and category.
+    """
+    per_session = events.groupBy(session_col).agg(
+        F.min(F.when(F.col("event_type") == "add_to_cart",
+                     F.struct("event_time", "event_id", "product_category"))).alias("_cart"),
+        F.max(F.col("event_type") == "purchase").alias("_bought"))
+    carts = per_session.where(F.col("_cart").isNotNull()).select(
+        utc_date("_cart.event_time").alias("date"), F.col("_cart.product_category").alias("category"),
+        F.col("_bought"))
+    return (carts.groupBy("date", "category")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("carts"),
+                 F.count_if(~F.col("_bought")).cast("bigint").alias("abandoned"))
+            .withColumn("abandonment_rate", (F.col("abandoned") / F.col("carts")).cast("double")))
+
+
 def gap_sessions(events: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 60,
                  user_col: str = "user_id", time_col: str = "event_time") -> DataFrame:
     """Sessions per user split where the next event is more than ``gap_seconds`` later.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, decode_events, encode_keyed_json, field_names
 from tessera.operators.quality import Rule, rule_counts
 from tessera.operators.relational import drop_copies
-from tessera.operators.sessions import (daily_active, funnel_by_attribute, gap_sessions, ordered_funnel,
-                                        outcome_shares, session_rollup)
+from tessera.operators.sessions import (cart_abandonment, daily_active, funnel_by_attribute, gap_sessions,
+                                        ordered_funnel, outcome_shares, session_rollup)
 from tessera.sources.sinks import write_json_lines
 from tessera.sources.store import shared_folder
 from tessera.sources.tables import read_table
@@ -119,6 +119,11 @@ def click_funnel_by_source(spark: SparkSession, root: str) -> DataFrame:
     return funnel_by_attribute(_clicks(spark, root), "traffic_source")
 
 
+def click_cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that add to the cart without buying, per day and category of the first addition."""
+    return cart_abandonment(_clicks(spark, root))
+
+
 def click_user_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
     return gap_sessions(dedup_clicks(_clicks(spark, root)))
 
@@ -184,3 +189,16 @@ SELECT CAST(timezone('UTC', event_time) AS DATE) AS date, CAST(count(DISTINCT us
        CAST(count(DISTINCT session_id) AS DOUBLE) AS sessions
 FROM click_events GROUP BY 1
 """
+
+CART_ABANDONMENT_SQL = """
+WITH s AS (
+  SELECT session_id,
+         arg_min(product_category, (event_time, event_id)) FILTER (WHERE event_type = 'add_to_cart') AS category,
+         min(event_time) FILTER (WHERE event_type = 'add_to_cart') AS cart_time,
+         coalesce(bool_or(event_type = 'purchase'), false) AS bought
+  FROM click_events GROUP BY session_id)
+SELECT CAST(timezone('UTC', cart_time) AS DATE) AS date, category, CAST(count(*) AS BIGINT) AS carts,
+       CAST(count(*) FILTER (WHERE NOT bought) AS BIGINT) AS abandoned,
+       CAST(count(*) FILTER (WHERE NOT bought) AS DOUBLE) / count(*) AS abandonment_rate
+FROM s WHERE cart_time IS NOT NULL GROUP BY ALL
+"""

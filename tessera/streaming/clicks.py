@@ -27,18 +27,7 @@ from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, CORRUPT_COLUMN
 from tessera.operators.sessions import FUNNEL_STEPS, VALUE, ordered_funnel
 from tessera.plans.clicks import CLICK_COLUMNS, decode_click_lines
 from tessera.streaming.ingest import DedupIngest
-
-
-def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
-    if wait:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
-
-
-def _trigger(writer, once: bool, interval: str):
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+from tessera.streaming.runner import finish, with_trigger
 
 
 # -- JSON-lines ingest -----------------------------------------------------------
@@ -59,7 +48,7 @@ def run_click_lines_ingest(spark: SparkSession, source_dir: str, events_path: st
     lines = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(source_dir)
     sink = click_lines_ingest(events_path, quarantine_path)
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, trigger_once, interval).start(), wait)
+    return finish(with_trigger(writer, trigger_once, interval).start(), wait)
 
 
 # -- sessions ----------------------------------------------------------------------
@@ -90,7 +79,7 @@ def run_session_rollup_stream(spark: SparkSession, source_dir: str, sink_path: s
               .parquet(source_dir))
     writer = (session_rollup_stream(events, gap, delay).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
-    return _finish(_trigger(writer, trigger_once, interval).start(sink_path), wait)
+    return finish(with_trigger(writer, trigger_once, interval).start(sink_path), wait)
 
 
 # -- funnel --------------------------------------------------------------------------
@@ -109,7 +98,7 @@ def run_funnel_stream(spark: SparkSession, source_dir: str, table_path: str, che
               .parquet(source_dir))
     writer = (funnel_events(events).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _finish(_trigger(writer, trigger_once, interval).start(table_path), wait)
+    return finish(with_trigger(writer, trigger_once, interval).start(table_path), wait)
 
 
 def read_funnel(spark: SparkSession, table_path: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.json_codec import CORRUPT_COLUMN
 from tessera.plans.shop import SHOP_FIELDS, decode_messages, encode_events, good_events
-from tessera.streaming.clicks import _finish, _trigger
 from tessera.streaming.ingest import DedupIngest
+from tessera.streaming.runner import finish, with_trigger
 
 EVENT_COLUMNS = SHOP_FIELDS + ["partition", "offset", "broker_time"]
 
@@ -63,7 +63,7 @@ def run_shop_ingest(messages: DataFrame, events_path: str, quarantine_path: str,
     """Ingest a stream of broker messages into the bronze events and quarantine tables."""
     sink = shop_ingest(events_path, quarantine_path, superseded_path)
     writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, trigger_once, interval).start(), wait)
+    return finish(with_trigger(writer, trigger_once, interval).start(), wait)
 
 
 def file_messages(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -87,12 +87,12 @@ def publish_events(messages: DataFrame, topic: str, checkpoint: str, fmt: str =
         for k, v in (options or {}).items():
             writer = writer.option(k if k.startswith("kafka.") else f"kafka.{k}", v)
         writer = writer.option("checkpointLocation", checkpoint)
-        return _finish(_trigger(writer, trigger_once, interval).start(), wait)
+        return finish(with_trigger(writer, trigger_once, interval).start(), wait)
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("key"), F.lit(num_partitions)))
     out = messages.select(F.lit(topic).alias("topic"), part.cast("int").alias("partition"), "key", "value")
     writer = (out.writeStream.format(fmt).partitionBy("partition").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _finish(_trigger(writer, trigger_once, interval).start(path), wait)
+    return finish(with_trigger(writer, trigger_once, interval).start(path), wait)
 
 
 def encoded_good_events(messages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, decode_events, encode_keyed_json, field_names
-from tessera.operators.quality import Rule, rule_counts
+from tessera.operators.quality import Rule, domain_rule, range_rule, rule_counts
 from tessera.operators.relational import drop_copies
 from tessera.operators.sessions import (cart_abandonment, daily_active, funnel_by_attribute, gap_sessions,
                                         ordered_funnel, outcome_shares, session_rollup)
@@ -32,24 +32,20 @@ BROWSERS = ["Chrome", "Safari", "Edge", "Firefox"]
 TRAFFIC_SOURCES = ["organic", "google_ads", "email", "direct"]
 
 
-def _in(col: str, values: list[str]) -> str:
-    return f"{col} IN ({', '.join(repr(v) for v in values)})"
-
-
 CLICK_RULES = [
-    Rule("valid_event_type", _in("event_type", EVENT_TYPES)),
+    domain_rule("valid_event_type", "event_type", EVENT_TYPES),
     Rule("page_matches_type",
          "(event_type = 'page_view' AND page IN ('home', 'category_page'))"
          " OR (event_type = 'product_click' AND page = 'product_page')"
          " OR (event_type IN ('add_to_cart', 'cart_abandon') AND page = 'cart')"
          " OR (event_type IN ('checkout_start', 'purchase') AND page = 'checkout')"),
-    Rule("valid_category", _in("product_category", CATEGORIES)),
-    Rule("valid_price", "price BETWEEN 20 AND 800"),
-    Rule("valid_quantity", "quantity IN (1, 2)"),
+    domain_rule("valid_category", "product_category", CATEGORIES),
+    range_rule("valid_price", "price", 20, 800),
+    domain_rule("valid_quantity", "quantity", [1, 2]),
     Rule("total_matches", "total_value = price * quantity"),
-    Rule("valid_device", _in("device", DEVICES)),
-    Rule("valid_browser", _in("browser", BROWSERS)),
-    Rule("valid_traffic_source", _in("traffic_source", TRAFFIC_SOURCES)),
+    domain_rule("valid_device", "device", DEVICES),
+    domain_rule("valid_browser", "browser", BROWSERS),
+    domain_rule("valid_traffic_source", "traffic_source", TRAFFIC_SOURCES),
 ]
 
 

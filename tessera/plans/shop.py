@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.json_codec import (CORRUPT_COLUMN, SHOP_EVENT_SCHEMA, decode_json,
                                           encode_keyed_json, field_names)
 from tessera.functions.scalars import utc_date
-from tessera.operators.quality import Rule, rule_counts
+from tessera.operators.quality import Rule, domain_rule, range_rule, required_rule, rule_counts
 from tessera.sources.tables import read_table
 
 SHOP_FIELDS = list(field_names(SHOP_EVENT_SCHEMA))
@@ -25,19 +25,14 @@ EVENT_TYPES = ["page_view", "product_view", "add_to_cart", "checkout", "payment"
 PAYMENT_METHODS = ["credit_card", "paypal", "pix", "debit_card"]
 
 
-def _in(col: str, values: list[str]) -> str:
-    return f"{col} IN ({', '.join(repr(v) for v in values)})"
-
-
 PARSEABLE = Rule("parseable", f"{CORRUPT_COLUMN} IS NULL")
 EVENT_RULES = [
-    Rule("required_fields", "event_id IS NOT NULL AND event_time IS NOT NULL AND session_id IS NOT NULL"
-                            " AND user_id IS NOT NULL AND product_id IS NOT NULL"),
-    Rule("valid_event_type", _in("event_type", EVENT_TYPES)),
-    Rule("valid_price", "price BETWEEN 20 AND 800"),
-    Rule("valid_quantity", "quantity BETWEEN 1 AND 3"),
+    required_rule("required_fields", ["event_id", "event_time", "session_id", "user_id", "product_id"]),
+    domain_rule("valid_event_type", "event_type", EVENT_TYPES),
+    range_rule("valid_price", "price", 20, 800),
+    range_rule("valid_quantity", "quantity", 1, 3),
     Rule("payment_fields",
-         f"CASE WHEN event_type = 'payment' THEN {_in('payment_method', PAYMENT_METHODS)}"
+         f"CASE WHEN event_type = 'payment' THEN {domain_rule('method', 'payment_method', PAYMENT_METHODS).predicate}"
          " AND status = 'confirmed' ELSE payment_method IS NULL AND status IS NULL END"),
     Rule("key_matches_session", "message_key = session_id"),
 ]

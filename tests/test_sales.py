@@ -139,3 +139,13 @@ def test_pipelines_as_named_frames(spark, root):
     validated = S.validated_sales_pipeline(customers, products, orders)
     assert_same_rows(validated["fraud_orders"], duck(root, S.FRAUD_ORDERS_SQL))
     assert_same_rows(validated["gold_sales"], duck(root, S.GOLD_VALIDATED_SQL))
+
+
+def test_rule_builders_quote_and_fail_on_null(spark):
+    from tessera.operators.quality import domain_rule, range_rule, required_rule
+    # Made-up rows for the test, including a value with a quote and nulls.
+    df = spark.createDataFrame([("a'b", 5, "x"), ("c", None, None), (None, 25, "y")], "t string, n int, r string")
+    rules = [domain_rule("t_ok", "t", ["a'b", "c"]), range_rule("n_ok", "n", 1, 10),
+             required_rule("r_ok", ["t", "r"])]
+    failed = {r["rule"]: r["failed"] for r in rule_counts(df, rules).collect()}
+    assert failed == {"t_ok": 1, "n_ok": 2, "r_ok": 2}

@@ -32,7 +32,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tessera-tests-")
     builder = SparkSession.builder.master("local[4]").appName("tessera-tests")
     for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": "8",
-                 "spark.default.parallelism": "8"}.items():
+                 "spark.default.parallelism": "8",
+                 "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")}.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -57,3 +57,17 @@ def test_handworked_case(spark):
 
 def test_change_summary(spark, root):
     assert_same_rows(M.crm_change_summary(spark, root), duck(root, M.CHANGE_SUMMARY_SQL))
+
+
+def test_scd1_keys_are_stable_and_replay_is_a_no_op(spark, root):
+    from tessera.operators.scd import scd1_apply
+    from tessera.plans.common import run_store
+    store = run_store(spark, "scd1-laws")
+    snaps = read_table(spark, root, "crm_snapshots")
+    final = M.scd1_versions(store, snaps)
+    keys = {}
+    for version in store.versions("dim_crm"):
+        for r in store.read("dim_crm", version).collect():
+            assert keys.setdefault(r.id, r.crm_sk) == r.crm_sk
+    again = scd1_apply(final, M.snapshot(snaps, 4), M.KEYS, M.VALUES, "crm_sk")
+    assert Counter(again.collect()) == Counter(final.collect())

@@ -154,6 +154,18 @@ def cart_abandonment(events: DataFrame, session_col: str = "session_id") -> Data
             .withColumn("abandonment_rate", (F.col("abandoned") / F.col("carts")).cast("double")))
 
 
+def conversion_by_first(events: DataFrame, attribute: str, session_col: str = "session_id") -> DataFrame:
+    """Per UTC day of each session's first event and that event's ``attribute``: sessions, sessions
+    with a purchase, and that share. One partial aggregate per session, then one per group."""
+    per_session = events.groupBy(session_col).agg(
+        F.min(F.struct("event_time", "event_id", attribute)).alias("_f"),
+        F.max(F.col("event_type") == "purchase").alias("_bought"))
+    return (per_session.groupBy(utc_date("_f.event_time").alias("date"), F.col(f"_f.{attribute}").alias(attribute))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("sessions"),
+                 F.count_if("_bought").cast("bigint").alias("purchasing_sessions"))
+            .withColumn("conversion", (F.col("purchasing_sessions") / F.col("sessions")).cast("double")))
+
+
 def gap_sessions(events: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 60,
                  user_col: str = "user_id", time_col: str = "event_time") -> DataFrame:
     """Sessions per user split where the next event is more than ``gap_seconds`` later.

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, decode_events, encode_keyed_json, field_names
 from tessera.operators.quality import Rule, domain_rule, range_rule, rule_counts
 from tessera.operators.relational import drop_copies
-from tessera.operators.sessions import (cart_abandonment, daily_active, funnel_by_attribute, gap_sessions,
-                                        ordered_funnel, outcome_shares, session_rollup)
+from tessera.operators.sessions import (cart_abandonment, conversion_by_first, daily_active,
+                                        funnel_by_attribute, gap_sessions, ordered_funnel, outcome_shares,
+                                        session_rollup)
 from tessera.sources.sinks import write_json_lines
 from tessera.sources.store import shared_folder
 from tessera.sources.tables import read_table
@@ -120,6 +121,11 @@ def click_cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     return cart_abandonment(_clicks(spark, root))
 
 
+def click_device_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and purchasing sessions per day and device of each session's first event."""
+    return conversion_by_first(_clicks(spark, root), "device")
+
+
 def click_user_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
     return gap_sessions(dedup_clicks(_clicks(spark, root)))
 
@@ -189,7 +195,7 @@ FROM click_events GROUP BY 1
 CART_ABANDONMENT_SQL = """
 WITH s AS (
   SELECT session_id,
-         arg_min(product_category, (event_time, event_id)) FILTER (WHERE event_type = 'add_to_cart') AS category,
+         arg_min_null(product_category, (event_time, event_id)) FILTER (WHERE event_type = 'add_to_cart') AS category,
          min(event_time) FILTER (WHERE event_type = 'add_to_cart') AS cart_time,
          coalesce(bool_or(event_type = 'purchase'), false) AS bought
   FROM click_events GROUP BY session_id)
@@ -198,3 +204,14 @@ SELECT CAST(timezone('UTC', cart_time) AS DATE) AS date, category, CAST(count(*)
        CAST(count(*) FILTER (WHERE NOT bought) AS DOUBLE) / count(*) AS abandonment_rate
 FROM s WHERE cart_time IS NOT NULL GROUP BY ALL
 """
+
+DEVICE_CONVERSION_SQL = """
+WITH s AS (
+  SELECT session_id, arg_min_null(device, (event_time, event_id)) AS device, min(event_time) AS first_time,
+         bool_or(event_type = 'purchase') AS bought
+  FROM click_events GROUP BY session_id)
+SELECT CAST(timezone('UTC', first_time) AS DATE) AS date, device, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS purchasing_sessions,
+       CAST(count(*) FILTER (WHERE bought) AS DOUBLE) / count(*) AS conversion
+FROM s GROUP BY ALL
+"""

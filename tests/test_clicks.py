@@ -22,6 +22,7 @@ def root(request):
 
 @pytest.mark.parametrize("name,sql", [
     ("click_cart_abandonment", K.CART_ABANDONMENT_SQL),
+    ("click_device_conversion", K.DEVICE_CONVERSION_SQL),
     ("click_dedup_events", K.DEDUP_SQL),
     ("click_event_validation", K.VALIDATION_SQL),
     ("click_session_rollup", K.ROLLUP_SQL),

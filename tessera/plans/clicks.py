@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, decode_events, encode_keyed_json, field_names
 from tessera.operators.quality import Rule, domain_rule, range_rule, rule_counts
-from tessera.operators.relational import drop_copies
 from tessera.operators.sessions import (cart_abandonment, conversion_by_first, daily_active,
                                         funnel_by_attribute, gap_sessions, ordered_funnel, outcome_shares,
                                         session_rollup)
@@ -53,8 +52,14 @@ CLICK_RULES = [
 # -- operators ---------------------------------------------------------------
 
 def dedup_clicks(events: DataFrame) -> DataFrame:
-    """One row per event id; copies are identical, so the kept row is determined."""
-    return drop_copies(events, ["event_id"]).select(*CLICK_COLUMNS)
+    """One row per event id.
+
+    Click events sharing an event id are identical copies, so removing
+    duplicate rows keeps exactly one row per event id. That is a hash
+    aggregation over the whole row (code-generated, combined map-side),
+    cheaper than keeping the first row per key, which needs a sort.
+    """
+    return events.select(*CLICK_COLUMNS).distinct()
 
 
 def validate_clicks(events: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ component with their probability Jaccard similarity. Bands of components are
 hashed to buckets, and texts that share a bucket are compared exactly.
 
 Large groups never meet pair by pair. Equal texts count once. In every bucket
-all texts are compared with one of them, the leader; buckets that still hold
-texts of several classes get another leader, until a whole turn finds no new
-link. Classes are the connected components of the links.
+all texts are compared with one of them, the leader, which then leaves the
+bucket; buckets that still hold texts of several classes get another leader,
+until a whole turn finds no new link. Classes are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -101,12 +101,12 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of a text and the leader of a bucket that both are in, if not yet in one class."""
-    if classes is not None:
+    """Each bucket that holds texts of several classes, with one of these as its ``leader``."""
+    if classes is None:
+        members = members.withColumn("class", F.col("id"))
+    else:
         members = (members.join(classes, F.col("id") == F.col("node"), "left")
                    .select("bucket", "id", F.coalesce("class", "id").alias("class")))
-    else:
-        members = members.withColumn("class", F.col("id"))
     order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
     leaders = stored(
         members.groupBy("bucket").agg(
@@ -114,8 +114,14 @@ def _with_leaders(members: DataFrame, classes: DataFrame | None, turn: int) -> D
             .alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
         .where("low < high").select("bucket", "leader.id", "leader.class")
         .toDF("of", "leader", "leader_class"), "leaders")
-    return (members.join(leaders, F.col("bucket") == F.col("of")).where("class <> leader_class")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+    return members.join(leaders, F.col("bucket") == F.col("of")).where("id <> leader").drop("of")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of ids whose ``texts`` are near duplicates."""
+    left = pairs.join(texts.toDF("a", "left"), "a")
+    right = pairs.join(texts.toDF("b", "right"), "b")
+    return left.join(right, ["a", "b"]).where(text_similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,14 +148,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = classes = None
     turn = 0
     while True:
-        pairs = stored(_with_leaders(members, classes, turn), "pairs")
-        found = stored(
-            pairs.join(compared.toDF("a", "left"), "a").join(compared.toDF("b", "right"), "b")
-            .where(text_similarity("left", "right") >= SIMILARITY).select("a", "b"), "near-pairs")
+        led = stored(_with_leaders(members, classes, turn), "led-buckets")
+        pairs = stored(led.where("class <> leader_class").select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
+        found = stored(_verified(pairs, compared), "near-pairs")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        classes, turn = connect(links), turn + 1
+        members, classes, turn = led.select("bucket", "id"), connect(links), turn + 1
     ids = texts.select("digest", "id")
     if classes is not None:
         ids = ids.join(classes, F.col("id") == F.col("node"), "left").select(

@@ -28,7 +28,7 @@ from tessera.llm.shingles import GROUP, groups, jaccard, mix, shingle_keys, spli
 
 SIMILARITY = 0.8
 #: A pair at the threshold shares no band with a probability of (1 - 0.8 ** ROWS) ** BANDS, 3e-6.
-BANDS, ROWS = 24, 4
+BANDS, ROWS = 32, 5
 
 
 def signatures(texts: list[str]) -> np.ndarray:

@@ -12,6 +12,7 @@ raw text is kept in ``corrupt_record``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,6 +65,9 @@ ENCODE_OPTIONS = {
     "timeZone": "UTC",
 }
 
+#: ISO-8601 date and time in UTC; the fraction and the Z may be left out.
+UTC_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+
 DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
@@ -90,9 +94,37 @@ def encode_keyed_json(schema: StructType, key: str | None = "session_id") -> lis
     return out
 
 
+def utf8_text(value: Column) -> Column:
+    """Text of UTF-8 bytes, with the replacement character for those that are none."""
+    return F.make_valid_utf8(value.cast("string"))
+
+
 def decode_json(text: Column, schema: StructType) -> Column:
-    """Parse JSON text into a struct of ``schema`` plus ``corrupt_record``."""
-    return F.from_json(text, with_corrupt_column(schema), DECODE_OPTIONS)
+    """Parse JSON text into a struct of ``schema`` plus ``corrupt_record``.
+
+    Text that is not one complete JSON object gives null fields. A field that
+    does not fit its type is null alone; timestamps must be ISO-8601 in UTC. In
+    both cases ``corrupt_record`` holds the text. Null text gives null.
+    """
+    times = {f.name for f in schema.fields if isinstance(f.dataType, TimestampType)}
+    as_read = StructType([StructField(f.name, StringType() if f.name in times else f.dataType)
+                          for f in schema.fields])
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    complete = F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull()
+                          & text.rlike(r"^\s*\{"), F.lit(False))
+
+    def typed(e: Column) -> Column:
+        instants = {n: F.when(e[n].rlike(UTC_TIME), F.concat(F.rtrim(e[n], F.lit("Z")), F.lit("Z")))
+                    .try_cast("timestamp") for n in times}
+        misfits = reduce(Column.__or__, [e[n].isNotNull() & t.isNull() for n, t in instants.items()], F.lit(False))
+        return F.struct(*[instants.get(f.name, e[f.name]).alias(f.name) for f in schema.fields],
+                        F.when(misfits, text).otherwise(e[CORRUPT_COLUMN]).alias(CORRUPT_COLUMN))
+
+    parsed = F.from_json(text, with_corrupt_column(as_read), DECODE_OPTIONS)
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+                       text.alias(CORRUPT_COLUMN))
+    # The one-element array has the text parsed once for all fields.
+    return F.when(complete, F.transform(F.array(parsed), typed)[0]).when(text.isNotNull(), nothing)
 
 
 def decode_events(messages, schema: StructType, value_col: str = "value"):
@@ -101,7 +133,7 @@ def decode_events(messages, schema: StructType, value_col: str = "value"):
     Works on batch and streaming frames alike; other columns are kept.
     """
     value = F.col(value_col)
-    text = F.decode(value, "UTF-8") if dict(messages.dtypes)[value_col] == "binary" else value
+    text = utf8_text(value) if dict(messages.dtypes)[value_col] == "binary" else value
     parsed = messages.withColumn("_e", decode_json(text, schema))
     keep = [c for c in messages.columns if c != value_col]
     return parsed.select(*keep, *[F.col(f"_e.{f.name}").alias(f.name) for f in schema.fields],

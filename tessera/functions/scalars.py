@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 # Wire format of event timestamps: UTC, six fraction digits, no offset.
 ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -52,7 +52,7 @@ def load_time(as_of: datetime | date | str | None = None) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
 def date_parts(ts: Column | str) -> tuple[Column, Column, Column]:
@@ -72,7 +72,7 @@ def line_total(quantity: Column | str, price: Column | str, scale: int | None =
 def whole_seconds(ts: Column | str) -> Column:
     """Epoch seconds of a timestamp, truncated toward the earlier second."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    return F.unix_seconds(ts)
 
 
 def duration_hours(start: Column | str, end: Column | str) -> Column:

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import broadcast_if_small
 from tessera.sources.store import TableStore
 
 
@@ -24,15 +23,13 @@ def lookup_current_key(fact: DataFrame, current: DataFrame, keys: Sequence[str],
     return fact.join(current.select(*keys, F.col(sk).alias(as_name)), list(keys), "left")
 
 
-def lookup_composite_key(fact: DataFrame, dim: DataFrame, keys: Sequence[str], sk: str,
-                         max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def lookup_composite_key(fact: DataFrame, dim: DataFrame, keys: Sequence[str], sk: str) -> DataFrame:
     """Attach ``dim[sk]`` by a multi-column natural key.
 
-    Small dimensions (checked by count) are broadcast, which also keeps a
-    hot key of the fact (most admissions are emergencies) out of a shuffle.
+    Spark broadcasts the dimension while its stored size is below the session's
+    limit, and else splits a hot key of the fact (most admissions are emergencies).
     """
-    side = broadcast_if_small(dim.select(*keys, sk), max_broadcast_rows)
-    return fact.join(side, list(keys), "left")
+    return fact.join(dim.select(*keys, sk), list(keys), "left")
 
 
 def new_facts(candidates: DataFrame, existing: DataFrame | None, grain: Sequence[str]) -> DataFrame:

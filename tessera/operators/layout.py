@@ -24,13 +24,13 @@ from tessera.sources.store import TableStore
 
 def sample_boundaries(df: DataFrame, col: str, buckets: int, sample_rows: int = 20_000,
                       seed: int = 17) -> list:
-    """Up to ``buckets - 1`` ascending boundaries of ``col`` from a bounded random sample."""
+    """Up to ``buckets - 1`` ascending boundaries of ``col`` from a random sample of about ``sample_rows``."""
     total = df.count()
     if total == 0:
         return []
     fraction = min(1.0, sample_rows / total)
     values = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull())
-                    .sample(fraction=fraction, seed=seed).limit(2 * sample_rows).collect())
+                    .sample(fraction=fraction, seed=seed).collect())
     if not values:
         return []
     distinct = sorted(set(values))

@@ -88,13 +88,3 @@ def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct combinations of the given columns (all columns by default)."""
     return (df.select(*cols) if cols else df).distinct()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    Above the bound the frame is returned unmarked and the planner shuffles
-    (or broadcasts by its own size estimate), so a dimension that grows with
-    the data never ends up copied to every executor by force.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

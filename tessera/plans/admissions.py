@@ -162,7 +162,7 @@ def load_departments(store: TableStore, net: DataFrame, load: FeedLoad) -> None:
 
 
 def run_admissions(store: TableStore, feed: DataFrame, load: FeedLoad, all_admissions: bool = False,
-                   cluster: bool = False, num_files: int = 8) -> DataFrame:
+                   cluster: bool = False) -> DataFrame:
     """One run: read the version range once, update both dimensions, append new facts.
 
     The range is held in executor memory (spilling to disk) for the run; if
@@ -185,9 +185,9 @@ def run_admissions(store: TableStore, feed: DataFrame, load: FeedLoad, all_admis
     if cluster:
         ctag = f"{load.tag}-clustered"
         if not store.has_tag("dim_patient", ctag):
-            zorder_rewrite(store, "dim_patient", ["patient_id"], num_files, tag=ctag)
+            zorder_rewrite(store, "dim_patient", ["patient_id"], store.files_for("dim_patient"), tag=ctag)
         if not store.has_tag("fact_admission", ctag):
-            zorder_rewrite(store, "fact_admission", ["patient_sk"], num_files, tag=ctag)
+            zorder_rewrite(store, "fact_admission", ["patient_sk"], store.files_for("fact_admission"), tag=ctag)
     return store.read("fact_admission")
 
 
@@ -202,19 +202,20 @@ def load_patients_in_batches(store: TableStore, feed: DataFrame, batch_size: int
                              step: timedelta = timedelta(days=1), max_batches: int | None = None) -> DataFrame:
     """Keep the patient dimension current by loading the feed in fixed-size version batches.
 
-    Batch b covers versions ``b*size .. b*size + size - 1`` and runs at
-    ``first_as_of + b*step``. Each batch starts after the last version a
-    committed load recorded, so a stopped job resumes at the next batch and a
+    Each batch starts after the last version that a committed load read and
+    covers at most ``batch_size`` versions, the last one as many as the feed has
+    by then. The n-th batch runs at ``first_as_of + n*step``. So a stopped job
+    resumes where it was, versions that arrive later are never skipped, and a
     further run with nothing new loads nothing.
     """
     top = feed.agg(F.max("_commit_version")).first()[0]
     done = last_loaded_version(store)
-    b = 0 if done is None else (done + 1) // batch_size
-    ran = 0
-    while top is not None and b * batch_size <= top and (max_batches is None or ran < max_batches):
-        load = FeedLoad(b * batch_size, b * batch_size + batch_size - 1, first_as_of + b * step)
+    first = 0 if done is None else done + 1
+    earlier, ran = len(store.versions("dim_patient")), 0
+    while top is not None and first <= top and (max_batches is None or ran < max_batches):
+        load = FeedLoad(first, min(first + batch_size - 1, top), first_as_of + (earlier + ran) * step)
         load_patients(store, net_changes(feed, load.first, load.last), load)
-        b += 1
+        first = load.last + 1
         ran += 1
     return store.read("dim_patient")
 

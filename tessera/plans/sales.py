@@ -176,7 +176,7 @@ def ingest_bronze(spark: SparkSession, csv_folders: dict[str, str], store: Table
     replaced by a new version on every run.
     """
     layouts = {"customers": CUSTOMER_SCHEMA, "products": PRODUCT_SCHEMA, "orders": ORDER_SCHEMA}
-    return {name: store.replace(csv_scan(spark, csv_folders[name], layouts[name]), name)
+    return {name: store.replace(csv_scan(spark, csv_folders[name], layouts[name], multiline=True), name)
             for name in ("customers", "products", "orders")}
 
 

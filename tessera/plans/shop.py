@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.json_codec import (CORRUPT_COLUMN, SHOP_EVENT_SCHEMA, decode_json,
+from tessera.functions.json_codec import (CORRUPT_COLUMN, SHOP_EVENT_SCHEMA, decode_json, utf8_text,
                                           encode_keyed_json, field_names)
 from tessera.functions.scalars import utc_date
 from tessera.operators.quality import Rule, domain_rule, range_rule, required_rule, rule_counts
@@ -45,10 +45,10 @@ def decode_messages(messages: DataFrame, keep_presence: bool = False, keep_raw:
     from a value that did not parse; ``keep_raw`` adds the value text as
     ``raw_value``.
     """
-    text = F.decode(F.col("value"), "UTF-8")
+    text = utf8_text(F.col("value"))
     parsed = messages.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"),
-        F.decode(F.col("key"), "UTF-8").alias("message_key"),
+        utf8_text(F.col("key")).alias("message_key"),
         F.col("value").isNotNull().alias("_has_value"), text.alias("raw_value"),
         decode_json(text, SHOP_EVENT_SCHEMA).alias("_e"))
     extra = (["_has_value"] if keep_presence else []) + (["raw_value"] if keep_raw else [])

@@ -28,17 +28,17 @@ _MARKER = "_SUCCESS"
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a private temporary folder, which is then also
-    made its checkpoint folder; a cluster session must name one.
+    The folder comes from ``spark.checkpoint.dir`` or the checkpoint folder set on
+    the context. Only a local session without either gets a private temporary
+    folder, which is then also made its checkpoint folder; a cluster session
+    must name one.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", base)
     ensure_checkpoint_dir(spark, base)
     return f"{base.rstrip('/')}/tessera/{label}-{uuid.uuid4().hex[:12]}"
 
@@ -103,6 +103,11 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
         return f"{self.table_path(name)}/{version}"
 
+    def files_for(self, name: str, file_bytes: int = 128 << 20) -> int:
+        """How many files of about ``file_bytes`` the newest version of ``name`` fills."""
+        fs, hpath = self._fs_path(self.version_path(name))
+        return max(1, -(-int(fs.getContentSummary(hpath).getLength()) // file_bytes))
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self.version_path(name, version))
 

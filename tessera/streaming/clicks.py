@@ -27,7 +27,7 @@ from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, CORRUPT_COLUMN
 from tessera.operators.sessions import FUNNEL_STEPS, VALUE, ordered_funnel
 from tessera.plans.clicks import CLICK_COLUMNS, decode_click_lines
 from tessera.streaming.ingest import DedupIngest
-from tessera.streaming.runner import finish, with_trigger
+from tessera.streaming.runner import finish, limited, with_trigger
 
 
 # -- JSON-lines ingest -----------------------------------------------------------
@@ -42,10 +42,10 @@ def click_lines_ingest(events_path: str, quarantine_path: str) -> DedupIngest:
 
 
 def run_click_lines_ingest(spark: SparkSession, source_dir: str, events_path: str, quarantine_path: str,
-                           checkpoint: str, files_per_trigger: int = 1, trigger_once: bool = True,
+                           checkpoint: str, files_per_trigger: int | None = None, trigger_once: bool = True,
                            interval: str = "1 minute", wait: bool = True) -> StreamingQuery:
     """Stream new JSON-lines files from ``source_dir`` into the bronze and quarantine tables."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(source_dir)
+    lines = limited(spark.readStream, files_per_trigger).text(source_dir)
     sink = click_lines_ingest(events_path, quarantine_path)
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, trigger_once, interval).start(), wait)
@@ -71,12 +71,11 @@ def session_rollup_stream(events: DataFrame, gap: str = "30 minutes", delay: str
 
 
 def run_session_rollup_stream(spark: SparkSession, source_dir: str, sink_path: str, checkpoint: str,
-                              files_per_trigger: int = 1, gap: str = "30 minutes", delay: str = "1 hour",
+                              files_per_trigger: int | None = None, gap: str = "30 minutes", delay: str = "1 hour",
                               trigger_once: bool = True, interval: str = "1 minute",
                               wait: bool = True) -> StreamingQuery:
     """Append closed sessions of the click files in ``source_dir`` to a Parquet table."""
-    events = (spark.readStream.schema(CLICK_EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source_dir))
+    events = limited(spark.readStream.schema(CLICK_EVENT_SCHEMA), files_per_trigger).parquet(source_dir)
     writer = (session_rollup_stream(events, gap, delay).writeStream.format("parquet")
               .outputMode("append").option("checkpointLocation", checkpoint))
     return finish(with_trigger(writer, trigger_once, interval).start(sink_path), wait)
@@ -91,11 +90,10 @@ def funnel_events(events: DataFrame) -> DataFrame:
 
 
 def run_funnel_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                      files_per_trigger: int = 1, trigger_once: bool = True, interval: str = "1 minute",
+                      files_per_trigger: int | None = None, trigger_once: bool = True, interval: str = "1 minute",
                       wait: bool = True) -> StreamingQuery:
     """Keep the funnel-step table of the click files in ``source_dir`` up to date."""
-    events = (spark.readStream.schema(CLICK_EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source_dir))
+    events = limited(spark.readStream.schema(CLICK_EVENT_SCHEMA), files_per_trigger).parquet(source_dir)
     writer = (funnel_events(events).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     return finish(with_trigger(writer, trigger_once, interval).start(table_path), wait)

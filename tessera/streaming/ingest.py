@@ -13,9 +13,9 @@ Each micro-batch is handled by :class:`DedupIngest` inside ``foreachBatch``:
 Every write replaces the partition ``_batch=<batch id>`` (dynamic partition
 overwrite), so a micro-batch that Spark re-executes after a failure rewrites
 its own output instead of adding to it, and the lookup reads only earlier
-batches. The events table is also partitioned by the UTC event date: a
-re-delivered record carries the same event time, so the lookup reads only
-the dates present in the micro-batch instead of the whole table.
+batches. It looks the event ids up in the whole events table, reading only the
+id and position columns: two deliveries of an event may differ in anything
+else. The events table is also partitioned by the UTC event date for readers.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tessera.functions.scalars import utc_date
-from tessera.operators.relational import broadcast_if_small, earliest_per_key
+from tessera.operators.relational import earliest_per_key
 
 BATCH = "_batch"
 EVENT_DATE = "_event_date"
@@ -45,8 +45,10 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # only empty batches so far
+            return None
+        raise
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -99,12 +101,7 @@ class DedupIngest:
         empty_beaten = firsts.select(*key_cols).limit(0)
         if _read(spark, self.events_path) is None:
             return firsts, empty_beaten
-        dates = [r[0] for r in firsts.select(EVENT_DATE).distinct().collect()]
-        date_filter = F.col(EVENT_DATE).isin([d for d in dates if d is not None])
-        if None in dates:
-            date_filter = date_filter | F.col(EVENT_DATE).isNull()
-        stored = (self.read_events(spark, include_internal=True, before_batch=batch_id)
-                  .where(date_filter).select(*key_cols))
+        stored = self.read_events(spark, include_internal=True, before_batch=batch_id).select(*key_cols)
         if not self.order_by:
             return firsts.join(stored.select(self.key), self.key, "left_anti"), empty_beaten
         s = stored.select(self.key, F.struct(*self.order_by).alias("_old"))
@@ -128,7 +125,7 @@ class DedupIngest:
             if before_batch is not None:
                 gone = gone.where(F.col(BATCH) < before_batch)
             gone = gone.drop(BATCH)
-            events = events.join(broadcast_if_small(gone), [self.key] + self.order_by, "left_anti")
+            events = events.join(gone, [self.key] + self.order_by, "left_anti")
         return events if include_internal else events.select(*self.event_columns)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame | None:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+
+
+def limited(reader: DataStreamReader, files_per_trigger: int | None) -> DataStreamReader:
+    """``reader`` taking at most so many new files into a micro-batch, or all that are there."""
+    return reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)
 
 
 def with_trigger(writer: DataStreamWriter, drain: bool, interval: str) -> DataStreamWriter:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.json_codec import CORRUPT_COLUMN
 from tessera.plans.shop import SHOP_FIELDS, decode_messages, encode_events, good_events
 from tessera.streaming.ingest import DedupIngest
-from tessera.streaming.runner import finish, with_trigger
+from tessera.streaming.runner import finish, limited, with_trigger
 
 EVENT_COLUMNS = SHOP_FIELDS + ["partition", "offset", "broker_time"]
 
@@ -66,9 +66,9 @@ def run_shop_ingest(messages: DataFrame, events_path: str, quarantine_path: str,
     return finish(with_trigger(writer, trigger_once, interval).start(), wait)
 
 
-def file_messages(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def file_messages(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of broker messages stored as Parquet files with the broker's columns."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    return limited(spark.readStream.schema(MESSAGE_SCHEMA), files_per_trigger).parquet(folder)
 
 
 def publish_events(messages: DataFrame, topic: str, checkpoint: str, fmt: str = "kafka",
@@ -110,8 +110,7 @@ def shop_publish_stream(spark: SparkSession, root: str, num_partitions: int = 12
     """
     from tessera.sources.store import shared_folder
     base = shared_folder(spark, "shop-topic")
-    source = (spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "shop_messages.parquet")
-              .parquet(root))
+    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{root}/shop_messages.parquet")
     publish_events(encoded_good_events(source), "shop-events", f"{base}/checkpoint", fmt="parquet",
                    path=f"{base}/topic", num_partitions=num_partitions)
     return spark.read.parquet(f"{base}/topic").select("topic", "partition", "key", "value")

@@ -1,31 +1,16 @@
-"""Shared fixtures: one local Spark session, table folders and a DuckDB reference runner."""
+"""Shared fixtures: one local Spark session and table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
-from datetime import date, datetime, timezone
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from table_checks import data_dir
 from tessera.session import RECOMMENDED_CONF
 
-TABLES = ["shop_customers", "shop_products", "shop_orders", "customer_records", "patient_feed",
-          "crm_snapshots", "shop_messages", "click_events"]
-
-
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR; tests of a folder that is not there are skipped."""
-    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no table folder {name} under TEST_DATA_DIR")
-    return path
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,12 +18,11 @@ def spark():
     builder = SparkSession.builder.master("local[4]").appName("tessera-tests")
     for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": "8",
                  "spark.default.parallelism": "8",
+                 "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                  "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")}.items():
         builder = builder.config(k, v)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
 
 
@@ -55,45 +39,3 @@ def odd() -> str:
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return data_dir("sf0.001")
-
-
-def duck(root: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def norm(v):
-    if isinstance(v, datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=timezone.utc)
-        return ("ts", int(v.astimezone(timezone.utc).timestamp() * 1_000_000 // 1))
-    if isinstance(v, date):
-        return ("d", v.toordinal())
-    if isinstance(v, Decimal):
-        return ("n", str(v.normalize()) if v == v else "nan")
-    if isinstance(v, float):
-        return ("f", round(v, 9) if not math.isnan(v) else "nan")
-    if isinstance(v, (bytes, bytearray)):
-        return ("b", bytes(v))
-    if isinstance(v, int) and not isinstance(v, bool):
-        return ("n", str(Decimal(v).normalize()))
-    return v
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(norm(v) for v in r) for r in df.collect())
-
-
-def assert_same_rows(df, expected: list[tuple]):
-    got = rows_of(df)
-    want = Counter(tuple(norm(v) for v in r) for r in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra e.g. {list(extra)[:3]}")

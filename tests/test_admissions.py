@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from tessera.plans import admissions as A
 from tessera.plans.common import run_store
 from tessera.sources.tables import read_table

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from tessera.plans import clicks as K
 from tessera.operators.sessions import FUNNEL_STEPS, ordered_funnel
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from tessera.plans import crm as M
 from tessera.operators.changes import apply_changes, capture_changes
 from tessera.sources.tables import read_table

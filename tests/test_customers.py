@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from tessera.plans import customers as C
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 
 from tessera.plans import admissions, clicks, crm, customers, sales, shop
 from tessera.sources.tables import read_table

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from tessera.operators.quality import FAIL, Rule, RuleViolation, expect_or_fail, rule_counts
 from tessera.plans import sales as S
 from tessera.plans.common import run_store

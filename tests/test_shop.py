@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from tessera.plans import shop as S
 
 ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?Z?$")

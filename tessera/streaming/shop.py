@@ -100,6 +100,15 @@ def encoded_good_events(messages: DataFrame) -> DataFrame:
     return encode_events(good_events(decode_messages(messages, keep_presence=True)))
 
 
+def stored_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stream of the messages in the table ``name``, be it a single file or a folder of files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if any(f.endswith(f"/{name}.parquet") for f in spark.read.parquet(path).inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
+
+
 def shop_publish_stream(spark: SparkSession, root: str, num_partitions: int = 12) -> DataFrame:
     """Stream the well-formed events of the broker-message table back out as keyed JSON
     messages to a file topic, and return what was published.
@@ -110,7 +119,7 @@ def shop_publish_stream(spark: SparkSession, root: str, num_partitions: int = 12
     """
     from tessera.sources.store import shared_folder
     base = shared_folder(spark, "shop-topic")
-    source = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{root}/shop_messages.parquet")
+    source = stored_messages(spark, root, "shop_messages")
     publish_events(encoded_good_events(source), "shop-events", f"{base}/checkpoint", fmt="parquet",
                    path=f"{base}/topic", num_partitions=num_partitions)
     return spark.read.parquet(f"{base}/topic").select("topic", "partition", "key", "value")

@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 _MARKER = "_SUCCESS"
 
 
-def shared_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the cluster's shared checkpoint folder.
+def shared_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, where ``DataFrame.checkpoint`` then writes too.
 
-    The folder comes from ``spark.checkpoint.dir`` or the checkpoint folder set on
-    the context. Only a local session without either gets a private temporary
-    folder, which is then also made its checkpoint folder; a cluster session
-    must name one.
+    It comes from ``spark.checkpoint.dir`` or the checkpoint folder set on the
+    context. Only a local session without either gets a private temporary
+    folder; a cluster session must name one.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
@@ -40,7 +39,12 @@ def shared_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="tessera-")
     ensure_checkpoint_dir(spark, base)
-    return f"{base.rstrip('/')}/tessera/{label}-{uuid.uuid4().hex[:12]}"
+    return base
+
+
+def shared_folder(spark: SparkSession, label: str) -> str:
+    """A new, unique folder under the cluster's shared checkpoint folder."""
+    return f"{shared_base(spark).rstrip('/')}/tessera/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, base: str | None = None) -> None:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.store import shared_folder
+from tessera.sources.store import shared_base, shared_folder
 
 #: Words are runs of anything but the six ASCII white-space characters.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -36,12 +39,33 @@ def packed(df: DataFrame, keep: list[str] | None = None) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in (df.columns if keep is None else keep)]).alias("row")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new folder on shared storage and read back.
+def stored(df: DataFrame, label: str, within: str | None = None) -> DataFrame:
+    """``df`` written to a new folder on shared storage, or in ``within``, and read back.
 
     The rows are computed once, survive lost executors and no longer depend on
     the plan that made them.
     """
-    folder = shared_folder(df.sparkSession, label)
+    folder = f"{within}/{label}-{uuid.uuid4().hex[:12]}" if within else shared_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def held(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a reliable checkpoint, for rows about as large as the input.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes the
+    checkpoint as soon as no DataFrame refers to it.
+    """
+    shared_base(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A :func:`stored` whose tables are removed at the end of the ``with`` block."""
+    folder = shared_folder(spark, "scratch")
+    try:
+        yield partial(stored, within=folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

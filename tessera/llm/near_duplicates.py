@@ -15,7 +15,7 @@ until a whole turn finds no new link. Classes are the connected components of th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from tessera.llm.common import read_documents, stored
+from tessera.llm.common import read_documents, scratch, stored
 from tessera.llm.shingles import GROUP, groups, jaccard, mix, shingle_keys, split_keys
 
 SIMILARITY = 0.8
@@ -83,24 +83,27 @@ def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found) if found else [], pa.float64())
 
 
-def connect(links: DataFrame) -> DataFrame:
+Store = Callable[[DataFrame, str], DataFrame]
+
+
+def connect(links: DataFrame, store: Store = stored) -> DataFrame:
     """Smallest member (``class``) of the connected component of each ``node`` of links (a, b)."""
-    edges = stored(links.union(links.select("b", "a")).distinct(), "links")
-    labels = stored(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("class"))
+    edges = store(links.union(links.select("b", "a")).distinct(), "links")
+    labels = store(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("class"))
                     .withColumnRenamed("a", "node"), "labels")
     while True:
         near = (edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("class").alias("near")))
         lower = labels.join(near, F.col("node") == F.col("a")).select(
             "node", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         roots = labels.select(F.col("node").alias("root"), F.col("class").alias("higher"))
-        lower = stored(lower.join(roots, F.col("class") == F.col("root"), "left")
+        lower = store(lower.join(roots, F.col("class") == F.col("root"), "left")
                        .select("node", "old", F.least("class", "higher").alias("class")), "labels")
         labels = lower.select("node", "class")
         if lower.where("old <> class").isEmpty():
             return labels
 
 
-def _with_leaders(members: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
+def _with_leaders(members: DataFrame, classes: DataFrame | None, turn: int, store: Store) -> DataFrame:
     """Each bucket that holds texts of several classes, with one of these as its ``leader``."""
     if classes is None:
         members = members.withColumn("class", F.col("id"))
@@ -108,7 +111,7 @@ def _with_leaders(members: DataFrame, classes: DataFrame | None, turn: int) -> D
         members = (members.join(classes, F.col("id") == F.col("node"), "left")
                    .select("bucket", "id", F.coalesce("class", "id").alias("class")))
     order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    leaders = stored(
+    leaders = store(
         members.groupBy("bucket").agg(
             F.min(F.struct(order.alias("order"), F.col("id").alias("id"), F.col("class").alias("class")))
             .alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
@@ -124,51 +127,59 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return left.join(right, ["a", "b"]).where(text_similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``class``, the smallest key among the near duplicates of a row's text.
-
-    Equal texts are one class whatever their length. Null texts and rows with a null key
-    stand alone. Repeated rows come back as often as they are there; an empty table gives no rows.
-    """
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    sketched = stored(rows.select("key", F.md5("text").alias("digest"), buckets("text").alias("buckets")),
-                      "sketches")
-    texts = stored(sketched.where("digest IS NOT NULL AND key IS NOT NULL").groupBy("digest")
-                   .agg(F.min(F.struct("key", "buckets")).alias("one"))
-                   .select("digest", F.col("one.key").alias("id"), "one.buckets"), "distinct-texts")
-    members = texts.select("id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        F.col("bucket").alias("of"))
-    members = stored(members.join(stored(shared, "shared-buckets"), F.col("bucket") == F.col("of"))
-                     .select("bucket", "id"), "bucket-members")
-    wanted = stored(members.select("id").distinct(), "compared")
-    compared = stored(rows.join(wanted, F.col("key") == F.col("id")).select("id", "text")
-                      .dropDuplicates(["id"]), "compared-texts")
-
+def _link(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame | None:
+    """Classes of the ``texts`` (id, text) that share buckets; none if no two are near duplicates."""
     links = classes = None
     turn = 0
     while True:
-        led = stored(_with_leaders(members, classes, turn), "led-buckets")
-        pairs = stored(led.where("class <> leader_class").select(
+        led = store(_with_leaders(members, classes, turn, store), "led-buckets")
+        pairs = store(led.where("class <> leader_class").select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
-        found = stored(_verified(pairs, compared), "near-pairs")
+        found = store(_verified(pairs, texts), "near-pairs")
         if found.isEmpty():
-            break
+            return classes
         links = found if links is None else links.union(found)
-        members, classes, turn = led.select("bucket", "id"), connect(links), turn + 1
-    ids = texts.select("digest", "id")
-    if classes is not None:
-        ids = ids.join(classes, F.col("id") == F.col("node"), "left").select(
-            "digest", F.coalesce("class", "id").alias("id"))
-    known = stored(ids.withColumnRenamed("digest", "of"), "classes")
+        members, classes, turn = led.select("bucket", "id"), connect(links, store), turn + 1
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                    store: Store = stored) -> DataFrame:
+    """``key`` and ``class``, the smallest key among the near duplicates of a row's text.
+
+    Equal texts are one class whatever their length. Null texts and rows with a null key
+    stand alone. Repeated rows come back as often as they are there; an empty table gives no rows.
+    The result reads two tables made by ``store``; all others are removed before it returns.
+    """
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    sketched = store(rows.select("key", F.md5("text").alias("digest"), buckets("text").alias("buckets")),
+                     "sketches")
+    with scratch(docs.sparkSession) as brief:
+        texts = brief(sketched.where("digest IS NOT NULL AND key IS NOT NULL").groupBy("digest")
+                      .agg(F.min(F.struct("key", "buckets")).alias("one"))
+                      .select("digest", F.col("one.key").alias("id"), "one.buckets"), "distinct-texts")
+        members = texts.select("id", F.explode("buckets").alias("bucket"))
+        shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+            F.col("bucket").alias("of"))
+        members = brief(members.join(brief(shared, "shared-buckets"), F.col("bucket") == F.col("of"))
+                        .select("bucket", "id"), "bucket-members")
+        wanted = brief(members.select("id").distinct(), "compared")
+        compared = brief(rows.join(wanted, F.col("key") == F.col("id")).select("id", "text")
+                         .dropDuplicates(["id"]), "compared-texts")
+        classes = _link(members, compared, brief)
+        ids = texts.select("digest", "id")
+        if classes is not None:
+            ids = ids.join(classes, F.col("id") == F.col("node"), "left").select(
+                "digest", F.coalesce("class", "id").alias("id"))
+        known = store(ids.withColumnRenamed("digest", "of"), "classes")
     return (sketched.join(known, (F.col("digest") == F.col("of")) & F.col("key").isNotNull(), "left")
             .select("key", F.coalesce("id", "key").alias("class")))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of every class of near duplicates; rows without a key all stay."""
-    heads = stored(near_duplicates(docs, key, text).where("key = class").select(F.col("class").alias("_head"))
-                   .distinct(), "kept-keys")
+    with scratch(docs.sparkSession) as brief:
+        heads = stored(near_duplicates(docs, key, text, brief).where("key = class")
+                       .select(F.col("class").alias("_head")).distinct(), "kept-keys")
     return (docs.join(heads, F.col(f"`{key}`") == F.col("_head")).drop("_head").dropDuplicates([key])
             .union(docs.where(F.col(f"`{key}`").isNull())))
 

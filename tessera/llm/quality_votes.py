@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import (GAP_PATTERN, let, packed, read_documents, stored, word_array)
+from tessera.llm.common import GAP_PATTERN, held, let, packed, read_documents, word_array
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -141,12 +141,11 @@ def judge_quality(docs: DataFrame, text: str = "text", keep: list[str] | None =
     ``base_failed`` and ``kept``. Every row gets a verdict: null and empty
     texts have no words and fail, repeated rows are judged alike, and an
     empty table gives an empty result. The texts are read once; the judged
-    rows are stored on shared storage before the vote model is fitted.
+    rows are checkpointed on shared storage before the vote model is fitted.
     """
-    judged = stored(
+    judged = held(
         docs.select(packed(docs, keep), text_counts(F.col(f"`{text}`")).alias("counts"))
-        .withColumn("votes", F.struct(*[v.cast("int").alias(k) for k, v in votes(F.col("counts")).items()])),
-        "quality-votes")
+        .withColumn("votes", F.struct(*[v.cast("int").alias(k) for k, v in votes(F.col("counts")).items()])))
     rules = judged.schema["votes"].dataType.names
     patterns = [(tuple(r["votes"]), r["count"]) for r in judged.groupBy("votes").count().collect()]
     counts = F.col("counts")

@@ -211,3 +211,20 @@ def daily_active(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     return (events.groupBy(utc_date("event_time").alias("date"))
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
                  F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions")))
+
+
+def retention(events: DataFrame, user_col: str = "user_id") -> DataFrame:
+    """Of the users first seen on a UTC day, how many have an event each number of days later.
+
+    Events shrink to one row per user and day before the shuffle, so a busy
+    user weighs no more than a regular one.
+    """
+    days = events.select(user_col, utc_date("event_time").alias("_day")).distinct()
+    cohort = F.min("_day").over(Window.partitionBy(user_col))
+    counts = (days.withColumn("cohort_date", cohort)
+              .groupBy("cohort_date", F.datediff("_day", "cohort_date").alias("day_no"))
+              .agg(F.count(F.lit(1)).alias("users")))
+    # Every user of a cohort is there on day 0, its largest count.
+    size = F.max("users").over(Window.partitionBy("cohort_date"))
+    return counts.withColumn("cohort_users", size).select(
+        "cohort_date", "day_no", "cohort_users", "users", (F.col("users") / F.col("cohort_users")).alias("share"))

@@ -329,6 +329,28 @@ def admission_stay_by_department(spark: SparkSession, root: str) -> DataFrame:
     return stay_by_department(admission_fact_all(spark, root))
 
 
+def daily_census(net: DataFrame) -> DataFrame:
+    """Patients admitted, discharged and in house at the end of each day, per department and hospital.
+
+    Only days with an admission or a discharge have a row. Admissions discharged before they
+    began are left out. The running total sees one row per day of a department in a hospital.
+    """
+    valid = net.where("discharge_time IS NULL OR discharge_time >= admission_time")
+    move = lambda time, came, left: F.struct(
+        utc_date(time).alias("date"), F.lit(came).alias("came"), F.lit(left).alias("left"))
+    moves = valid.select("department", "hospital_id", F.inline(F.array(
+        move("admission_time", 1, 0), move("discharge_time", 0, 1)))).where("date IS NOT NULL")
+    so_far = Window.partitionBy("department", "hospital_id").orderBy("date")
+    return (moves.groupBy("department", "hospital_id", "date")
+            .agg(F.sum("came").alias("admitted"), F.sum("left").alias("discharged"))
+            .withColumn("in_house", F.sum(F.col("admitted") - F.col("discharged")).over(so_far)))
+
+
+def hospital_daily_census(spark: SparkSession, root: str) -> DataFrame:
+    """Daily census over the net admissions of the whole feed, for bed planning."""
+    return daily_census(net_changes(_feed(spark, root)))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------
 
 NET_CHANGES_SQL = """
@@ -383,3 +405,17 @@ SELECT department, CAST(date_trunc('month', day) AS DATE) AS month, CAST(count(*
        CAST(count_if(coalesce(gap BETWEEN 0 AND 30 * 86400000000, false)) AS DOUBLE) / count(*) AS readmission_rate
 FROM f GROUP BY ALL
 """
+
+CENSUS_SQL = f"""
+WITH n AS (SELECT department, hospital_id, CAST(timezone('UTC', admission_time) AS DATE) AS came,
+             CAST(timezone('UTC', discharge_time) AS DATE) AS went
+           FROM ({NET_CHANGES_SQL}) WHERE discharge_time IS NULL OR discharge_time >= admission_time),
+d AS (SELECT department, hospital_id, came AS date FROM n
+      UNION SELECT department, hospital_id, went FROM n WHERE went IS NOT NULL)
+SELECT d.department, d.hospital_id, d.date, count_if(came = date) AS admitted,
+       count_if(coalesce(went = date, false)) AS discharged,
+       count_if(came <= date AND coalesce(went > date, true)) AS in_house
+FROM d JOIN n ON d.department IS NOT DISTINCT FROM n.department
+             AND d.hospital_id IS NOT DISTINCT FROM n.hospital_id
+GROUP BY ALL
+"""

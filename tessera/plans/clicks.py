@@ -17,7 +17,7 @@ from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, decode_events, enco
 from tessera.operators.quality import Rule, domain_rule, range_rule, rule_counts
 from tessera.operators.sessions import (cart_abandonment, conversion_by_first, daily_active,
                                         funnel_by_attribute, gap_sessions, ordered_funnel, outcome_shares,
-                                        session_rollup)
+                                        retention, session_rollup)
 from tessera.sources.sinks import write_json_lines
 from tessera.sources.store import shared_folder
 from tessera.sources.tables import read_table
@@ -102,12 +102,17 @@ def click_event_validation(spark: SparkSession, root: str) -> DataFrame:
     return validate_clicks(_clicks(spark, root))
 
 
+def session_events(events: DataFrame) -> DataFrame:
+    """One row per event id with only the columns that sessions are rolled up from."""
+    return events.select("event_id", "event_time", "user_id", "session_id", "event_type", "total_value").distinct()
+
+
 def click_session_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return session_rollup(dedup_clicks(_clicks(spark, root)))
+    return session_rollup(session_events(_clicks(spark, root)))
 
 
 def click_session_outcome_shares(spark: SparkSession, root: str) -> DataFrame:
-    return outcome_shares(session_rollup(dedup_clicks(_clicks(spark, root))))
+    return outcome_shares(session_rollup(session_events(_clicks(spark, root))))
 
 
 def click_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -132,13 +137,18 @@ def click_device_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_user_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return gap_sessions(dedup_clicks(_clicks(spark, root)))
+    return gap_sessions(session_events(_clicks(spark, root)))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return daily_active(_clicks(spark, root))
 
 
+def click_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each first day who come back on later days; copies of events change nothing."""
+    return retention(_clicks(spark, root))
+
+
 def click_event_encode(spark: SparkSession, root: str) -> DataFrame:
     return encode_clicks(_clicks(spark, root))
 
@@ -220,3 +230,12 @@ SELECT CAST(timezone('UTC', first_time) AS DATE) AS date, device, CAST(count(*)
        CAST(count(*) FILTER (WHERE bought) AS DOUBLE) / count(*) AS conversion
 FROM s GROUP BY ALL
 """
+
+RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(timezone('UTC', event_time) AS DATE) AS day FROM click_events),
+f AS (SELECT user_id, min(day) AS cohort_date FROM d GROUP BY user_id),
+n AS (SELECT cohort_date, count(*) AS cohort_users FROM f GROUP BY cohort_date)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_no, any_value(cohort_users) AS cohort_users,
+       count(*) AS users, CAST(count(*) AS DOUBLE) / any_value(cohort_users) AS share
+FROM d JOIN f USING (user_id) JOIN n USING (cohort_date) GROUP BY ALL
+"""

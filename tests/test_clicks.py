@@ -24,6 +24,7 @@ def root(request):
     ("click_cart_abandonment", K.CART_ABANDONMENT_SQL),
     ("click_device_conversion", K.DEVICE_CONVERSION_SQL),
     ("click_dedup_events", K.DEDUP_SQL),
+    ("click_user_retention", K.RETENTION_SQL),
     ("click_event_validation", K.VALIDATION_SQL),
     ("click_session_rollup", K.ROLLUP_SQL),
     ("click_session_outcome_shares", K.OUTCOME_SHARES_SQL),

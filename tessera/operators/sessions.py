@@ -4,13 +4,10 @@ One automated session can hold a tenth of all events, so nothing here
 gathers a session's events into one place:
 
 * roll-ups are plain aggregations, combined map-side before the shuffle;
-* the ordered funnel is a chain of "earliest next step" aggregates: the
-  first ``page_view`` per session, then the first ``product_click`` after
-  it, and so on. The greedy earliest match decides whether steps 1..k occur
-  in order as a subsequence, and a minimum ignores re-delivered copies. Each
-  link is a join of one step's events to one row per session, so adaptive
-  skew handling can split the hot session's partition; the step counts are
-  then one aggregate over the depth each session reached;
+* the ordered funnel works on one-minute chunks of a session. A chunk says for
+  every depth a session may have reached before it how deep it is afterwards;
+  the chunks of a session, a few numbers each, are then followed in order.
+  A re-delivered copy never moves a session further, as the next step is another type;
 * inactivity-gap sessions are found in two levels: first within fixed time
   chunks per user (the window sorts one user-chunk, not a whole user), then
   the chunk-level pieces (a handful per user and chunk) are stitched where
@@ -65,34 +62,24 @@ def outcome_shares(rollup: DataFrame) -> DataFrame:
     return counts.select("outcome", "sessions", (F.col("sessions") / total).cast("double").alias("share"))
 
 
-def funnel_reach(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
-                 session_col: str = "session_id") -> DataFrame:
-    """``(step_no, session)`` for every session that reaches each step in order.
+def session_depth(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
+                  session_col: str = "session_id", chunk_seconds: int = 60) -> DataFrame:
+    """``(session, _depth)``: the last step each session reaches in order (sessions reaching none omitted).
 
-    Events are ordered by (event_time, event_id). Each link's aggregate is a
-    shuffle stage that the next link and the final count both read; adaptive
-    execution reuses that stage instead of recomputing it.
+    Events are ordered by (event_time, event_id). For each chunk of a session
+    ``_moves[k]`` says how deep a session is after the chunk that was ``k``
+    steps deep before it; following the chunks in order gives the final depth.
     """
-    key = F.struct("event_time", "event_id")
-    ev = events.where(F.col("event_type").isin(list(steps))).select(
-        session_col, "event_type", key.alias("_k"))
-    prev = ev.where(F.col("event_type") == steps[0]).groupBy(session_col).agg(F.min("_k").alias("_t"))
-    reached = [prev.select(F.lit(1).alias("step_no"), session_col)]
-    for i, step in enumerate(steps[1:], start=2):
-        cand = ev.where(F.col("event_type") == step).join(prev, session_col).where(F.col("_k") > F.col("_t"))
-        prev = cand.groupBy(session_col).agg(F.min("_k").alias("_t"))
-        reached.append(prev.select(F.lit(i).alias("step_no"), session_col))
-    out = reached[0]
-    for r in reached[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def session_depth(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS,
-                  session_col: str = "session_id") -> DataFrame:
-    """``(session, _depth)``: the last step each session reaches in order (sessions reaching none omitted)."""
-    return (funnel_reach(events, steps, session_col).groupBy(session_col)
-            .agg(F.max("step_no").alias("_depth")))
+    step = F.array_position(F.array(*[F.lit(x) for x in steps]), F.col("event_type")).cast("int") - 1
+    ordered = F.array_sort(F.collect_list(F.struct("event_time", "event_id", step.alias("step"))))
+    moves = F.aggregate(ordered, F.array(*[F.lit(k) for k in range(len(steps))]),
+                        lambda depths, e: F.transform(depths, lambda k: k + (k == e["step"]).cast("int")))
+    chunk = F.floor(F.unix_micros("event_time") / F.lit(chunk_seconds * 1_000_000)).alias("_chunk")
+    pieces = (events.where(F.col("event_type").isin(list(steps)))
+              .groupBy(session_col, chunk).agg(moves.alias("_moves")))
+    depth = F.aggregate(F.array_sort(F.collect_list(F.struct("_chunk", "_moves"))), F.lit(0),
+                        lambda k, piece: F.coalesce(F.get(piece["_moves"], k), k))
+    return pieces.groupBy(session_col).agg(depth.alias("_depth")).where("_depth > 0")
 
 
 def _funnel_rows(depths: DataFrame, steps: Sequence[str], group_cols: Sequence[str]) -> DataFrame:

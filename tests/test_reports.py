@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, data_dir, duck
+from tessera.operators.sessions import session_depth
 from tessera.plans import admissions, sales_reports
 from tessera.plans.sales import sales_gold_validated
 
@@ -42,3 +43,10 @@ def test_equal_revenues_share_a_rank(spark):
         "customer_id", "CAST(euros AS DECIMAL(18,2)) AS total_value", "timestamp'2025-01-01' AS order_date")
     ranks = {r.customer_id: r.revenue_rank for r in sales_reports.customer_value(gold).collect()}
     assert ranks == {2: 1, 1: 2, 3: 2, 4: 4}
+
+
+@pytest.mark.parametrize("chunk_seconds", [1, 3600, 10**7])
+def test_funnel_depth_does_not_depend_on_chunks(spark, root, chunk_seconds):
+    events = spark.read.parquet(f"{root}/click_events.parquet")
+    assert_same_rows(session_depth(events, chunk_seconds=chunk_seconds),
+                     [tuple(r) for r in session_depth(events).collect()])

@@ -176,7 +176,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of every class of near duplicates; rows without a key all stay."""
+    """``docs`` with one row of every class of near duplicates; rows without a key all stay.
+
+    ``key`` tells documents apart: of rows that share one, a single row stays.
+    """
     with scratch(docs.sparkSession) as brief:
         heads = stored(near_duplicates(docs, key, text, brief).where("key = class")
                        .select(F.col("class").alias("_head")).distinct(), "kept-keys")

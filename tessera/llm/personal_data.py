@@ -144,10 +144,14 @@ def find_spans(text: str | None) -> list[dict]:
     """All spans by kind and start; a disguised one never overlaps a plain one of its kind."""
     if not text:
         return []
-    plain = list(plain_spans(text))
-    found = [(KINDS.index(k), a, b, False) for k, a, b in plain]
-    found += [(KINDS.index(k), a, b, True) for k, a, b in disguised_spans(text)
-              if not any(k == kind and a < end and start < b for kind, start, end in plain)]
+    found = [(KINDS.index(k), a, b, False) for k, a, b in plain_spans(text)]
+    # Plain spans come in order, so only the first that ends after ``a`` can overlap.
+    starts, ends = ([[span[at] for span in found if span[0] == k] for k in range(len(KINDS))] for at in (1, 2))
+    for kind, a, b in disguised_spans(text):
+        k = KINDS.index(kind)
+        after = bisect_right(ends[k], a)
+        if after == len(ends[k]) or starts[k][after] >= b:
+            found.append((k, a, b, True))
     return [{"kind": KINDS[k], "start": a, "end": b, "disguised": d} for k, a, b, d in sorted(found)]
 
 

@@ -21,7 +21,7 @@ from tessera.llm import packing, warc
 from tessera.llm.html_text import page_text
 from tessera.llm.mixing import mix, plan_copies
 from tessera.llm.near_duplicates import keep_one_of_each, near_duplicates
-from tessera.llm.personal_data import find_spans, plain_spans
+from tessera.llm.personal_data import disguised_spans, find_spans, plain_spans
 from tessera.llm.piecewise_hash import fingerprint, likeness
 from tessera.llm.quality_votes import fit_votes, judge_quality
 from tessera.llm.resharding import min_cost_flow, reshard
@@ -177,6 +177,21 @@ def test_disguised_identifiers_keep_their_offsets(text, kind, span):
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in find_spans(text)] == [(kind, span)]
 
 
+def test_disguised_identifiers_leave_plain_ones_whole():
+    draw = random.Random(5)
+    disguised = 0
+    for _ in range(3000):
+        text = "".join(draw.choices(["jo@a.org", "jo", " at ", " dot ", "(at)", "org", " ", "1.2.3.4", "5", "."], k=12))
+        plain = list(plain_spans(text))
+        wanted = [(k, a, b, False) for k, a, b in plain] + [
+            (k, a, b, True) for k, a, b in disguised_spans(text)
+            if not any(k == kind and a < end and start < b for kind, start, end in plain)]
+        found = [(s["kind"], s["start"], s["end"], s["disguised"]) for s in find_spans(text)]
+        assert sorted(found) == sorted(wanted)
+        disguised += sum(s[3] for s in found)
+    assert disguised > 100
+
+
 def test_ordinary_words_are_no_identifiers():
     assert find_spans("meet me at example.com or at noon, one two three dot") == []
 

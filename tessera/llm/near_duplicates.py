@@ -10,7 +10,9 @@ hashed to buckets, and texts that share a bucket are compared exactly.
 Large groups never meet pair by pair. Equal texts count once. In every bucket
 all texts are compared with one of them, the leader, which then leaves the
 bucket; buckets that still hold texts of several classes get another leader,
-until a whole turn finds no new link. Classes are the connected components of the links.
+until a whole turn finds no new link. Texts of different classes that are still
+together then, such as pages of one template, are joined exactly by their rarest
+shingles. Classes are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from tessera.llm.common import read_documents, scratch, stored
+from tessera.llm.rare_shingles import similar_candidates
 from tessera.llm.shingles import GROUP, groups, jaccard, mix, shingle_keys, split_keys
 
 SIMILARITY = 0.8
@@ -127,6 +130,15 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return left.join(right, ["a", "b"]).where(text_similarity("left", "right") >= SIMILARITY).select("a", "b")
 
 
+def _uncompared(led: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Pairs (a, b) that may be near duplicates among texts that never led a bucket they share."""
+    mixed = (led.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("low < high").select(F.col("bucket").alias("of")))
+    open_ids = led.join(mixed, F.col("bucket") == F.col("of")).select("id", "class").distinct()
+    return similar_candidates(store(texts.join(open_ids, "id").select("id", "class", "text"), "uncompared"),
+                              SIMILARITY, store)
+
+
 def _link(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame | None:
     """Classes of the ``texts`` (id, text) that share buckets; none if no two are near duplicates."""
     links = classes = None
@@ -137,9 +149,13 @@ def _link(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame | Non
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
         found = store(_verified(pairs, texts), "near-pairs")
         if found.isEmpty():
-            return classes
+            break
         links = found if links is None else links.union(found)
         members, classes, turn = led.select("bucket", "id"), connect(links, store), turn + 1
+    found = store(_verified(store(_uncompared(led, texts, store), "pairs"), texts), "near-pairs")
+    if found.isEmpty():
+        return classes
+    return connect(found if links is None else links.union(found), store)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -87,15 +87,8 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert cleaned[200] is None and cleaned[201] == "All rights reserved" and len(cleaned) == len(rows)
 
 
-def test_near_duplicates_match_brute_force(spark):
-    draw, rows = random.Random(3), []
-    for group in range(12):
-        base = words(draw.randrange(30, 300), group)
-        for _ in range(6):
-            copy = list(base)
-            for _ in range(draw.randrange(0, 1 + len(copy) // 25)):
-                copy[draw.randrange(len(copy))] = f"z{draw.random()}"
-            rows.append((len(rows), " ".join(copy)))
+def brute_force_classes(rows: list[tuple[int, str]]) -> dict[int, int]:
+    """Smallest id of each text's group, every text compared with every other."""
     shingles = {i: {tuple(w[k:k + 5]) for w in [t.split()] for k in range(len(w) - 4)} for i, t in rows}
     head = {i: i for i in shingles}
 
@@ -107,8 +100,32 @@ def test_near_duplicates_match_brute_force(spark):
             if len(a & shingles[j]) >= 0.8 * len(a | shingles[j]):
                 x, y = sorted((find(i), find(j)))
                 head[y] = x
+    return {i: find(i) for i in shingles}
+
+
+def test_near_duplicates_match_brute_force(spark):
+    draw, rows = random.Random(3), []
+    for group in range(12):
+        base = words(draw.randrange(30, 300), group)
+        for _ in range(6):
+            copy = list(base)
+            for _ in range(draw.randrange(0, 1 + len(copy) // 25)):
+                copy[draw.randrange(len(copy))] = f"z{draw.random()}"
+            rows.append((len(rows), " ".join(copy)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {r.key: r["class"] for r in near_duplicates(docs).collect()} == {i: find(i) for i in shingles}
+    assert {r.key: r["class"] for r in near_duplicates(docs).collect()} == brute_force_classes(rows)
+
+
+def test_near_duplicates_within_a_template_family(spark):
+    template, rows = words(200, 1), []
+    for page in range(200):
+        own = [f"p{page}x{k}" for k in range(30)]
+        rows.append((len(rows), " ".join(template + own)))
+        if page % 4 == 0:
+            rows.append((len(rows), " ".join([*template, *own[:-2], "other", "end"])))
+    docs, classes = spark.createDataFrame(rows, "doc_id long, text string"), brute_force_classes(rows)
+    assert len(set(classes.values())) == 200
+    assert {r.key: r["class"] for r in near_duplicates(docs).collect()} == classes
 
 
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):

@@ -36,6 +36,12 @@ IMPLIED_ENDS = {
     "thead": ("thead tbody tfoot", "table"), "tbody": ("thead tbody tfoot", "table"),
     "tfoot": ("thead tbody tfoot", "table"), "body": ("head", "html"),
 }
+#: What may stand in a head; anything else ends it.
+HEAD_CONTENT = _tags("base basefont bgsound link meta noframes noscript script style template title")
+#: A part of a table ends whatever is open within the innermost of these elements.
+TABLE_PARTS = {tag: _tags(within) for tags, within in (
+    ("td th", "tr thead tbody tfoot table"), ("tr", "thead tbody tfoot table"),
+    ("thead tbody tfoot caption colgroup", "table")) for tag in tags.split()}
 #: Elements nested deeper are put beside each other, as browsers do.
 MAX_DEPTH = 200
 #: Cells wider than this don't widen their column.
@@ -113,10 +119,16 @@ class TreeBuilder:
                 return
 
     def _start(self, tag: str, attrs: dict[str, str]) -> None:
+        if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self.open.pop()
         if tag in BLOCKS:
             self._end("p", "table td th li button")
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
+        if tag in TABLE_PARTS:
+            holder = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in TABLE_PARTS[tag]), None)
+            if holder:
+                del self.open[holder + 1:]
         element = Element(tag, attrs)
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
@@ -124,6 +136,8 @@ class TreeBuilder:
 
     def _text(self, data: str) -> None:
         if data:
+            if self.open[-1].tag == "head" and _SPACE.sub("", data):
+                self.open.pop()
             self.open[-1].children.append(unescape(data))
 
 
@@ -188,13 +202,13 @@ class Layout:
                 self.add(child)
 
     def _table(self, node: Element) -> None:
-        rows: list[list[list[str]]] = []
-        for row in _rows(node):
-            if row.tag == "tr":
-                rows.append([render(cell.children) for cell in row.children
-                             if isinstance(cell, Element) and cell.tag in ("td", "th") and cell.shown])
-            else:
-                self.add(row)
+        before, captions = len(self.lines), []
+        rows = self._rows(node, captions)
+        self.end_line()
+        if len(self.lines) > before:
+            self.gap = 1
+        for caption in captions:
+            self.add(caption)
         widths = [0] * max(map(len, rows), default=0)
         for row in rows:
             for i, cell in enumerate(row):
@@ -205,6 +219,27 @@ class Layout:
                 self.put(["  ".join((cell[k] if k < len(cell) else "").ljust(width)
                                     for cell, width in zip(row, widths, strict=False)).rstrip()])
 
+    def _rows(self, node: Element, captions: list[Element]) -> list[list[list[str]]]:
+        """Lines of each cell, by row; what stands outside cells and captions is added before the table."""
+        rows: list[list[list[str]]] = []
+        loose = False
+        for child in node.children:
+            if isinstance(child, str):
+                self.add(child)
+            elif child.shown and child.tag in ("td", "th"):
+                if not loose:
+                    rows.append([])
+                rows[-1].append(render(child.children))
+                loose = True
+            elif child.shown and child.tag in ("tr", "thead", "tbody", "tfoot"):
+                rows += self._rows(child, captions)
+                loose = False
+            elif child.tag == "caption":
+                captions.append(child)
+            else:
+                self.add(child)
+        return rows
+
 
 def _strings(node: Element) -> list[str]:
     """Text below a preformatted element, as written."""
@@ -217,15 +252,6 @@ def _strings(node: Element) -> list[str]:
     return found
 
 
-def _rows(node: Element) -> list[Element]:
-    """Rows of a table and its captions, also those within row groups."""
-    found: list[Element] = []
-    for child in node.children:
-        if isinstance(child, Element) and child.shown:
-            found += _rows(child) if child.tag in ("thead", "tbody", "tfoot") else [child]
-    return found
-
-
 def render(nodes: list[Element | str]) -> list[str]:
     layout = Layout()
     for node in nodes:

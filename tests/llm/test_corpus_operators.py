@@ -269,6 +269,22 @@ def test_reshard_keeps_all_rows(spark, tmp_path, odd_docs, no_docs):
                        ("none", no_docs)):
         path = f"{tmp_path}/{name}"
         docs.repartition(3).write.parquet(path)
+def test_page_text_without_optional_tags():
+    assert page_text("<head><title>T</title><p>Hello") == page_text("<head><title>T</title> Hello") == "Hello"
+    assert page_text("<table><tr><form><td>a<td>b</table>") == "a  b"
+    assert page_text("<table>note<tr><td>a<td>b</table>") == "note\n\na  b"
+
+
+def test_fingerprints_of_repetitive_texts(spark):
+    rows = []
+    for seed in range(20):
+        text, other = (f"{' '.join(words(12, s))}\n" * 800 for s in (seed, 100 + seed))
+        rows.append((text, text[:300] + "changed" + text[300:], other))
+    alike = spark.createDataFrame(rows, "a string, b string, c string").select(
+        likeness(fingerprint("a"), fingerprint("b")), likeness(fingerprint("a"), fingerprint("c"))).collect()
+    assert all(near > 0.6 and other < 0.3 for near, other in alike)
+
+
         placed = reshard(spark, path).collect()
         assert Counter(r.row.text and zlib.crc32(r.row.text.encode()) for r in placed) == Counter(
             r.text and zlib.crc32(r.text.encode()) for r in docs.collect())

@@ -87,6 +87,18 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert cleaned[200] is None and cleaned[201] == "All rights reserved" and len(cleaned) == len(rows)
 
 
+def test_boilerplate_goes_from_short_pages(spark):
+    footer, story = " ".join(words(10, 1)), [" ".join(words(12, 50 + i)) for i in range(8)]
+    rows = [(i, f"{' '.join(words(30, 100 + i))}\n{footer}", "a") for i in range(30)]
+    rows += [(50 + i, f"short {i}\n{footer}", "a") for i in range(5)]
+    rows += [(70 + i, "\n".join([*story, f"copy {i}"]), "a") for i in range(10)]
+    cleaned = {r.row.doc_id: r.text for r in drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(footer not in text for text in cleaned.values())
+    assert all(cleaned[50 + i] == f"short {i}" for i in range(5))
+    assert all(cleaned[i] == text for i, text, _ in rows if i >= 70)
+
+
 def brute_force_classes(rows: list[tuple[int, str]]) -> dict[int, int]:
     """Smallest id of each text's group, every text compared with every other."""
     shingles = {i: {tuple(w[k:k + 5]) for w in [t.split()] for k in range(len(w) - 4)} for i, t in rows}

@@ -3,7 +3,8 @@
 A rolling hash over seven bytes decides where a text is cut, so cuts move
 with the content: an edit changes the chunks around it and no others. Each
 chunk gives one character of a signature. The block size, a power of two, sets
-the mean chunk length and grows with the text; a fingerprint holds the
+the mean chunk length and grows with the text, but is halved while a text that
+repeats itself has too few cuts; a fingerprint holds the
 signatures of a block size and of the next larger one, so that texts of
 different length can be compared. Likeness is one less the edit distance as
 a share of the longer signature.
@@ -23,6 +24,8 @@ from tessera.llm.common import let
 LENGTH = 64
 #: Block sizes aim at so many characters, or at least at half as many.
 MEAN_LENGTH = 48
+#: A shorter signature says too little; its block size is halved, down to 1.
+LEAST_LENGTH = 32
 REPEATS = 3
 WINDOW = 7
 #: Signatures of unrelated texts agree by chance here and there, but not this long.
@@ -67,7 +70,11 @@ def fingerprint_bytes(data: np.ndarray) -> str:
     block = 1
     while block * MEAN_LENGTH < len(data):
         block *= 2
-    return f"{block}:{_signature(hashes, block)}:{_signature(hashes, 2 * block)}"
+    small, large = _signature(hashes, block), _signature(hashes, 2 * block)
+    while len(small) < LEAST_LENGTH and block > 1:
+        block //= 2
+        small, large = _signature(hashes, block), small
+    return f"{block}:{small}:{large}"
 
 
 @F.arrow_udf(StringType())

@@ -48,7 +48,7 @@ _DISGUISES = re.compile(
     rf"|\b(?P<digit>{'|'.join(_DIGIT_WORDS)})\b|\b(?P<plus>plus)\s+(?=[0-9]|{'|'.join(_DIGIT_WORDS)})"
     r"|(?<=[0-9])(?P<zero>[Oo]+)(?=[0-9])|(?<=[0-9])(?P<one>[Il]+)(?=[0-9])", re.IGNORECASE)
 _HINTS = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\b(?:{'|'.join(_DIGIT_WORDS)})\b"
-                    r"|[0-9][OoIl]+[0-9]", re.IGNORECASE)
+                    r"|\bplus\s+[0-9]|[0-9][OoIl]+[0-9]", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -141,16 +141,16 @@ def disguised_spans(text: str) -> Iterator[Span]:
 
 
 def find_spans(text: str | None) -> list[dict]:
-    """All spans by kind and start; a disguised one never overlaps a plain one of its kind."""
+    """All spans by kind and start; a disguised one is never part of a plain one of its kind."""
     if not text:
         return []
     found = [(KINDS.index(k), a, b, False) for k, a, b in plain_spans(text)]
-    # Plain spans come in order, so only the first that ends after ``a`` can overlap.
+    # Plain spans come in order, so only the first that ends after ``a`` can hold the span.
     starts, ends = ([[span[at] for span in found if span[0] == k] for k in range(len(KINDS))] for at in (1, 2))
     for kind, a, b in disguised_spans(text):
         k = KINDS.index(kind)
         after = bisect_right(ends[k], a)
-        if after == len(ends[k]) or starts[k][after] >= b:
+        if after == len(ends[k]) or starts[k][after] > a or ends[k][after] < b:
             found.append((k, a, b, True))
     return [{"kind": KINDS[k], "start": a, "end": b, "disguised": d} for k, a, b, d in sorted(found)]
 

@@ -207,14 +207,22 @@ def test_disguised_identifiers_keep_their_offsets(text, kind, span):
 
 
 def test_disguised_identifiers_leave_plain_ones_whole():
+    ("call plus 44 20 7946 0958", "phone", "plus 44 20 7946 0958"),
     draw = random.Random(5)
     disguised = 0
     for _ in range(3000):
         text = "".join(draw.choices(["jo@a.org", "jo", " at ", " dot ", "(at)", "org", " ", "1.2.3.4", "5", "."], k=12))
         plain = list(plain_spans(text))
+@pytest.mark.parametrize("text, plain", [
+    ("+44 20 7946 123 zero nine", "+44 20 7946 123"), ("john [dot] smith@example.com", "smith@example.com")])
+def test_half_disguised_identifiers_are_marked_whole(text, plain):
+    found = {(text[s["start"]:s["end"]], s["disguised"]) for s in find_spans(text)}
+    assert found == {(plain, False), (text, True)}
+
+
         wanted = [(k, a, b, False) for k, a, b in plain] + [
             (k, a, b, True) for k, a, b in disguised_spans(text)
-            if not any(k == kind and a < end and start < b for kind, start, end in plain)]
+            if not any(k == kind and start <= a and b <= end for kind, start, end in plain)]
         found = [(s["kind"], s["start"], s["end"], s["disguised"]) for s in find_spans(text)]
         assert sorted(found) == sorted(wanted)
         disguised += sum(s[3] for s in found)

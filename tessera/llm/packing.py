@@ -28,14 +28,19 @@ from tessera.llm.common import read_documents, stored
 #: How a text is split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 0
+ADDED_TOKEN = "<|endoftext|>"
 PIECES = "key {key}, piece int, start long, length int, ids binary, task int, place long"
 _RANK_BITS = 48
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-pair encoding from the lines of a rank file: base64 token, space, id."""
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
-        base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
+    """Byte-pair encoding from the lines of a rank file: base64 token, space, id.
+
+    The vocabulary's added token takes the id after them; a text may spell it out.
+    """
+    merged = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={ADDED_TOKEN: max(merged.values()) + 1},
+                             mergeable_ranks=merged)
 
 
 def tokenize(docs: DataFrame, ranks: bytes, capacity: int, key: str, text: str) -> DataFrame:
@@ -52,7 +57,7 @@ def tokenize(docs: DataFrame, ranks: bytes, capacity: int, key: str, text: str)
         for batch in batches:
             rows, starts, lengths, pieces, ids, places = [], [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                tokens = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special=set(),
+                tokens = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special="all",
                                                             disallowed_special=()), END_OF_TEXT)
                 data = tokens.astype("<u4").tobytes()
                 ends = range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)

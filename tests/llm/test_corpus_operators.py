@@ -183,6 +183,12 @@ def test_packed_pieces_give_back_the_texts(odd_docs, no_docs):
     assert packing.pack(no_docs, packing.read_ranks()).count() == 0
 
 
+def test_added_token_within_a_text(spark):
+    docs = spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")
+    ids = packing.pack(docs, packing.read_ranks()).first().ids
+    assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == [64, 220, 50256, 275, 0]
+
+
 def test_plain_identifiers_match_their_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
@@ -201,18 +207,12 @@ def test_plain_identifiers_match_their_patterns():
     ("bob(at)site.org", "email", "bob(at)site.org"),
     ("card four one one one 1111 1111 1111 ok", "card", "four one one one 1111 1111 1111"),
     ("from 10 dot 0 dot 0 dot 1 on", "ip", "10 dot 0 dot 0 dot 1"),
+    ("call plus 44 20 7946 0958", "phone", "plus 44 20 7946 0958"),
 ])
 def test_disguised_identifiers_keep_their_offsets(text, kind, span):
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in find_spans(text)] == [(kind, span)]
 
 
-def test_disguised_identifiers_leave_plain_ones_whole():
-    ("call plus 44 20 7946 0958", "phone", "plus 44 20 7946 0958"),
-    draw = random.Random(5)
-    disguised = 0
-    for _ in range(3000):
-        text = "".join(draw.choices(["jo@a.org", "jo", " at ", " dot ", "(at)", "org", " ", "1.2.3.4", "5", "."], k=12))
-        plain = list(plain_spans(text))
 @pytest.mark.parametrize("text, plain", [
     ("+44 20 7946 123 zero nine", "+44 20 7946 123"), ("john [dot] smith@example.com", "smith@example.com")])
 def test_half_disguised_identifiers_are_marked_whole(text, plain):
@@ -220,6 +220,12 @@ def test_half_disguised_identifiers_are_marked_whole(text, plain):
     assert found == {(plain, False), (text, True)}
 
 
+def test_disguised_identifiers_leave_plain_ones_whole():
+    draw = random.Random(5)
+    disguised = 0
+    for _ in range(3000):
+        text = "".join(draw.choices(["jo@a.org", "jo", " at ", " dot ", "(at)", "org", " ", "1.2.3.4", "5", "."], k=12))
+        plain = list(plain_spans(text))
         wanted = [(k, a, b, False) for k, a, b in plain] + [
             (k, a, b, True) for k, a, b in disguised_spans(text)
             if not any(k == kind and start <= a and b <= end for kind, start, end in plain)]
@@ -263,20 +269,6 @@ def test_page_text_layout():
     assert page_text(None) is None and page_text("<a " * 20_000) == ""
 
 
-def test_fingerprints(spark):
-    text = " ".join(words(2000, 5))
-    rows = [(text, text), (text, text[:5000] + "changed" + text[5000:]), (text, " ".join(words(2000, 6))), (None, "")]
-    frame = spark.createDataFrame(rows, "a string, b string")
-    same, near, other, empty = [r[0] for r in frame.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
-    assert same == empty == 1 and near > 0.85 and other < 0.1
-
-
-def test_flow_moves_the_least():
-    draw = random.Random(7)
-    for _ in range(100):
-        supply = {i: draw.randrange(50) for i in range(-1, draw.randrange(1, 5))}
-        total = sum(supply.values())
-        capacity = {t: total * (t + 1) // 4 - total * t // 4 for t in range(4)}
 def test_page_text_without_optional_tags():
     assert page_text("<head><title>T</title><p>Hello") == page_text("<head><title>T</title> Hello") == "Hello"
     assert page_text("<table><tr><form><td>a<td>b</table>") == "a  b"
@@ -293,6 +285,20 @@ def test_fingerprints_of_repetitive_texts(spark):
     assert all(near > 0.6 and other < 0.3 for near, other in alike)
 
 
+def test_fingerprints(spark):
+    text = " ".join(words(2000, 5))
+    rows = [(text, text), (text, text[:5000] + "changed" + text[5000:]), (text, " ".join(words(2000, 6))), (None, "")]
+    frame = spark.createDataFrame(rows, "a string, b string")
+    same, near, other, empty = [r[0] for r in frame.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    assert same == empty == 1 and near > 0.85 and other < 0.1
+
+
+def test_flow_moves_the_least():
+    draw = random.Random(7)
+    for _ in range(100):
+        supply = {i: draw.randrange(50) for i in range(-1, draw.randrange(1, 5))}
+        total = sum(supply.values())
+        capacity = {t: total * (t + 1) // 4 - total * t // 4 for t in range(4)}
         flow = min_cost_flow(supply, capacity, lambda s, t: 0 if s == t else 1)
         stays = sum(n for (s, t), n in flow.items() if s == t)
         assert stays == sum(min(supply.get(t, 0), capacity[t]) for t in capacity)

@@ -261,9 +261,9 @@ def department_dim(spark: SparkSession, root: str) -> DataFrame:
     return store.read("dim_department")
 
 
-def _single_load_facts(spark: SparkSession, root: str, all_admissions: bool) -> DataFrame:
+def _single_load_facts(spark: SparkSession, root: str, all_admissions: bool, last: int = 119) -> DataFrame:
     store = run_store(spark, "admissions")
-    return run_admissions(store, _feed(spark, root), FeedLoad(0, 119, utc_midnight(2026, 1, 1)),
+    return run_admissions(store, _feed(spark, root), FeedLoad(0, last, utc_midnight(2026, 1, 1)),
                           all_admissions=all_admissions)
 
 
@@ -326,7 +326,8 @@ def patient_readmissions(spark: SparkSession, root: str) -> DataFrame:
 
 def admission_stay_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Length of stay per department over the facts of every net admission."""
-    return stay_by_department(admission_fact_all(spark, root))
+    last = _feed(spark, root).agg(F.max("_commit_version")).first()[0]
+    return stay_by_department(_single_load_facts(spark, root, all_admissions=True, last=last or 0))
 
 
 def daily_census(net: DataFrame) -> DataFrame:

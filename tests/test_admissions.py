@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir, duck
 from tessera.plans import admissions as A
@@ -213,3 +214,10 @@ def test_scd2_from_changes_two_loads(spark, root, feed):
 
 def test_readmissions_match_sql(spark, root):
     assert_same_rows(A.patient_readmissions(spark, root), duck(root, A.READMISSIONS_SQL))
+
+
+def test_stay_by_department_reads_later_versions(spark, root, tmp_path):
+    feed = spark.read.parquet(f"{root}/patient_feed.parquet")
+    feed.withColumn("_commit_version", F.col("_commit_version") + 100).write.parquet(f"{tmp_path}/patient_feed.parquet")
+    admissions = A.admission_stay_by_department(spark, str(tmp_path)).agg(F.sum("admissions")).first()[0]
+    assert admissions == A.net_changes(feed).count()

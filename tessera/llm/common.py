@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +37,18 @@ def packed(df: DataFrame, keep: list[str] | None = None) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in (df.columns if keep is None else keep)]).alias("row")
 
 
-def stored(df: DataFrame, label: str, within: str | None = None) -> DataFrame:
-    """``df`` written to a new folder on shared storage, or in ``within``, and read back.
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder on shared storage and read back.
 
     The rows are computed once, survive lost executors and no longer depend on
     the plan that made them.
     """
-    folder = f"{within}/{label}-{uuid.uuid4().hex[:12]}" if within else shared_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, shared_folder(df.sparkSession, label))
 
 
 def held(df: DataFrame) -> DataFrame:
@@ -60,12 +61,32 @@ def held(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """A :func:`stored` whose tables are removed at the end of the ``with`` block."""
-    folder = shared_folder(spark, "scratch")
-    try:
-        yield partial(stored, within=folder)
-    finally:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+class scratch:
+    """A :func:`stored` whose tables are removed at the end of the ``with`` block, or by :meth:`drop`."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, shared_folder(spark, "scratch")
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._remove(self._folder)
+
+    def __call__(self, df: DataFrame, label: str) -> DataFrame:
+        folder = f"{self._folder}/{label}-{uuid.uuid4().hex[:12]}"
+        table = _written(df, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def drop(self, *tables: DataFrame | None) -> None:
+        """Remove tables that nothing will read again."""
+        gone = [(t, folder) for t, folder in self._tables if any(t is table for table in tables)]
+        self._tables = [(t, folder) for t, folder in self._tables if not any(t is table for table in tables)]
+        for _, folder in gone:
+            self._remove(folder)
+
+    def _remove(self, folder: str) -> None:
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

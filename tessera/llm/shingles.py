@@ -35,7 +35,7 @@ def groups(texts: list[str | None]) -> Iterator[list[str]]:
         yield held
 
 
-def _word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word and the number of its text."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
@@ -59,7 +59,7 @@ def shingle_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     A text of one to four words has one shingle, all its words; one without words has none.
     """
-    words, owner = _word_hashes(texts)
+    words, owner = word_hashes(texts)
     if not len(words):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     count = np.bincount(owner, minlength=len(texts))

@@ -13,11 +13,15 @@ from __future__ import annotations
 import base64
 import os
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,32 +37,49 @@ PIECES = "key {key}, piece int, start long, length int, ids binary, task int, pl
 _RANK_BITS = 48
 
 
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-pair encoding from the lines of a rank file: base64 token, space, id.
+class Vocabulary(NamedTuple):
+    """One byte-level vocabulary in two forms: lines of base64 token, space and id, and a tokenizer's JSON."""
 
-    The vocabulary's added token takes the id after them; a text may spell it out.
+    ranks: bytes
+    tokenizer: bytes
+
+
+def load_encoding(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
+    """The token ids of a text.
+
+    The vocabulary's added token takes the id after the ranks; a text may spell it out.
+    The fast encoder gives up on runs of about a million white-space characters; such a text goes
+    to the slower one, whose ids are the same.
     """
-    merged = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={ADDED_TOKEN: max(merged.values()) + 1},
+    merged = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    fast = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={ADDED_TOKEN: max(merged.values()) + 1},
                              mergeable_ranks=merged)
+    patient = cache(lambda: tokenizers.Tokenizer.from_buffer(vocabulary.tokenizer))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            return np.array(patient().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
-def tokenize(docs: DataFrame, ranks: bytes, capacity: int, key: str, text: str) -> DataFrame:
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, capacity: int, key: str, text: str) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of each text, an end mark included.
 
     ``ids`` holds little-endian unsigned 32-bit ids. ``place`` counts a task's earlier
     pieces of the same length.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task = load_encoding(shared.value), TaskContext.get().partitionId()
+        encode, task = load_encoding(shared.value), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows, starts, lengths, pieces, ids, places = [], [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                tokens = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special="all",
-                                                            disallowed_special=()), END_OF_TEXT)
+                tokens = np.append(encode(value.as_py() or ""), END_OF_TEXT)
                 data = tokens.astype("<u4").tobytes()
                 ends = range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)
                 start = 0
@@ -110,7 +131,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(plan), dtype=np.int64).reshape(-1, 5)
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048, key: str = "doc_id",
+def pack(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, key: str = "doc_id",
          text: str = "text") -> DataFrame:
     """Sequence and offset of every piece of every document.
 
@@ -118,7 +139,7 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048, key: str = "doc_id
     ``ids_crc32``, ``sequence_id`` and ``offset``. A null or empty text is one piece with the end
     mark alone; repeated rows are packed one by one; an empty table gives no rows.
     """
-    pieces = stored(tokenize(docs, ranks, capacity, key, text)
+    pieces = stored(tokenize(docs, vocabulary, capacity, key, text)
                     .withColumn("ids_crc32", F.crc32("ids")), "pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -141,10 +162,10 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048, key: str = "doc_id
                     "slot.sequence_id", "slot.offset"))
 
 
-def read_ranks(folder: str | None = None) -> bytes:
-    """The byte-level rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def read_ranks(folder: str | None = None) -> Vocabulary:
+    """The byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    base = Path(folder or os.environ["TOKENIZER_DIR"])
+    return Vocabulary((base / "byte_bpe_50k.tiktoken").read_bytes(), (base / "byte_bpe_50k.json").read_bytes())
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -40,15 +40,17 @@ _LOOKALIKES = str.maketrans(
     "abehijkmhopstyxdqwABEHIJKMOPSTYXaovpikuxABEZHIKMNOPTYX")
 _DIGIT_WORDS = {w: str(i) for i, w in enumerate(
     "zero one two three four five six seven eight nine".split())}
-_OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
-_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)"
+#: White space from the start of a run to its end, so that a long run is passed over once.
+_GAP = r"(?<!\s)\s++"
+_OPEN, _CLOSE = rf"(?:{_GAP})?[\[({{<]\s*+", r"\s*+[\])}>]\s*+"
+_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|{_GAP}dot\s++)"
 #: A bare "at" counts only before a domain whose dots are spelled out as well.
 _DISGUISES = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s+at\s+(?=[a-z0-9-]+{_DOT}[a-z0-9]))|(?P<dot>{_DOT})"
-    rf"|\b(?P<digit>{'|'.join(_DIGIT_WORDS)})\b|\b(?P<plus>plus)\s+(?=[0-9]|{'|'.join(_DIGIT_WORDS)})"
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|{_GAP}at\s++(?=[a-z0-9-]+{_DOT}[a-z0-9]))|(?P<dot>{_DOT})"
+    rf"|\b(?P<digit>{'|'.join(_DIGIT_WORDS)})\b|\b(?P<plus>plus)\s++(?=[0-9]|{'|'.join(_DIGIT_WORDS)})"
     r"|(?<=[0-9])(?P<zero>[Oo]+)(?=[0-9])|(?<=[0-9])(?P<one>[Il]+)(?=[0-9])", re.IGNORECASE)
-_HINTS = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\b(?:{'|'.join(_DIGIT_WORDS)})\b"
-                    r"|\bplus\s+[0-9]|[0-9][OoIl]+[0-9]", re.IGNORECASE)
+_HINTS = re.compile(rf"\bdot\b|[\[({{<]\s*+(?:at|dot|@|\.)\s*+[\])}}>]|\b(?:{'|'.join(_DIGIT_WORDS)})\b"
+                    r"|\bplus\s++[0-9]|[0-9][OoIl]+[0-9]", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

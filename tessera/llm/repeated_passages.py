@@ -24,7 +24,6 @@ from tessera.llm.common import WORD_PATTERN, read_documents
 from tessera.llm.shingles import WORDS, groups, mix, word_hashes
 
 WINDOW = 13
-ANCHORS = "key {key}, digest int, anchor long, start int, windows int"
 _WORD = re.compile(WORD_PATTERN)
 
 
@@ -121,33 +120,36 @@ def _known_spans(words: list[str], automaton: Automaton, window: int) -> list[tu
 
 
 def _with_anchors(rows: DataFrame, window: int) -> DataFrame:
+    """Each ``key`` with the distinct anchors of its text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for group in groups(batch.column("text").to_pylist()):
-                owner, anchor, first, count = anchors(group, window)
-                at = pa.array(owner + start)
+                owner, anchor, *_ = anchors(group, window)
+                order = np.lexsort((anchor, owner))
+                owner, anchor = owner[order], anchor[order]
+                new = np.concatenate(([True], (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1])))[:len(owner)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(at), batch.column("digest").take(at), pa.array(anchor),
-                     pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    names=["key", "digest", "anchor", "start", "windows"])
+                    [batch.column("key").take(pa.array(owner[new] + start)), pa.array(anchor[new])], names=["key", "anchor"])
                 start += len(group)
 
-    return rows.mapInArrow(find, ANCHORS.format(key=rows.schema["key"].dataType.simpleString()))
+    return rows.select("key", "text").mapInArrow(
+        find, f"key {rows.schema['key'].dataType.simpleString()}, anchor long")
 
 
 def _passages(found: DataFrame, window: int) -> DataFrame:
-    """The text of every run of windows in the column ``runs``."""
+    """The words around every anchor in the column ``wanted``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs"), strict=True)):
-                words, runs = _WORD.findall(text.as_py()), runs.as_py()
-                at = pa.array(np.full(len(runs), row))
+            for row, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"), strict=True)):
+                text = text.as_py()
+                _, anchor, start, count = anchors([text], window)
+                shared = np.flatnonzero(np.isin(anchor, wanted.values.to_numpy()))
+                words, at = _WORD.findall(text), pa.array(np.full(len(shared), row))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(at), batch.column("digest").take(at),
-                     pa.array([r["anchor"] for r in runs], pa.int64()), pa.array([r["start"] for r in runs], pa.int32()),
-                     pa.array([" ".join(words[r["start"]:r["start"] + r["windows"] + window - 1]) for r in runs],
-                              pa.string())],
+                    [batch.column("key").take(at), batch.column("digest").take(at), pa.array(anchor[shared]),
+                     pa.array(start[shared].astype(np.int32)),
+                     pa.array([" ".join(words[start[i]:start[i] + count[i] + window - 1]) for i in shared], pa.string())],
                     names=["key", "digest", "anchor", "start", "passage"])
 
     key = found.schema["key"].dataType.simpleString()
@@ -216,17 +218,16 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "do
                        F.col(f"`{text}`").alias("text"))
     keyed = rows.where("key IS NOT NULL")
     found = _with_anchors(keyed, window)
-    shared = (found.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .where("low < high").select("anchor"))
-    runs = found.join(shared, "anchor").groupBy("key", "digest").agg(
-        F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
-    passages = _passages(keyed.join(runs, ["key", "digest"]), window)
+    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    wanted = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("wanted"))
+    passages = _passages(keyed.join(wanted, "key"), window)
     known = (_known(passages.repartition("anchor").sortWithinPartitions("anchor", "key"), window)
-             .groupBy("key", "digest").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .groupBy("key").agg(F.collect_list(F.struct("digest", "start", "end")).alias("spans")))
     spans = F.lit(None).cast(known.schema["spans"].dataType)
-    marked = keyed.join(known, ["key", "digest"], "left").union(
+    marked = keyed.join(known, "key", "left").select("key", "digest", "text", "spans").union(
         rows.where("key IS NULL").select("key", "digest", "text", spans))
-    return marked.withColumn("clean", without_spans("text", "spans")).select("key", "clean.*")
+    own = F.filter("spans", lambda s: s["digest"] == F.col("digest"))
+    return marked.withColumn("clean", without_spans("text", own)).select("key", "clean.*")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

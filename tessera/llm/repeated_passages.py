@@ -3,7 +3,7 @@
 Every stretch of ``WINDOW`` words has an anchor, the five-word shingle in it with the smallest hash,
 so equal stretches have equal anchors. Anchors found in one document only can't belong to a
 repeated passage and are left out first; that needs hashes alone. The passages around the other
-anchors are the reference text. It lies in shards, one for each anchor: within a shard the
+anchors are the reference text. It lies in shards by anchor: within a shard the
 passages stream by in the order of their documents, and a suffix automaton of all earlier ones gives
 for every word the longest match that ends there. Matches of at least ``WINDOW`` words are marked, and new
 text extends the automaton. So each automaton meets only the passages that can match it.
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -147,13 +147,14 @@ def _passages(found: DataFrame, window: int) -> DataFrame:
                 shared = np.flatnonzero(np.isin(anchor, wanted.values.to_numpy()))
                 words, at = _WORD.findall(text), pa.array(np.full(len(shared), row))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(at), batch.column("digest").take(at), pa.array(anchor[shared]),
+                    [batch.column("key").take(at), batch.column("version").take(at),
+                     pa.array((anchor[shared] >> 32).astype(np.int32)),
                      pa.array(start[shared].astype(np.int32)),
                      pa.array([" ".join(words[start[i]:start[i] + count[i] + window - 1]) for i in shared], pa.string())],
-                    names=["key", "digest", "anchor", "start", "passage"])
+                    names=["key", "version", "shard", "start", "passage"])
 
     key = found.schema["key"].dataType.simpleString()
-    return found.mapInArrow(cut, f"key {key}, digest int, anchor long, start int, passage string")
+    return found.mapInArrow(cut, f"key {key}, version int, shard int, start int, passage string")
 
 
 def _known(passages: DataFrame, window: int) -> DataFrame:
@@ -164,10 +165,10 @@ def _known(passages: DataFrame, window: int) -> DataFrame:
         waiting: list[str] = []
         for batch in batches:
             rows, starts, ends = [], [], []
-            for row, (anchor, key, start, passage) in enumerate(zip(
-                    *(batch.column(c).to_pylist() for c in ("anchor", "key", "start", "passage")), strict=True)):
-                if anchor != shard:
-                    shard, document, automaton, seen, waiting = anchor, key, Automaton(), set(), []
+            for row, (part, key, start, passage) in enumerate(zip(
+                    *(batch.column(c).to_pylist() for c in ("shard", "key", "start", "passage")), strict=True)):
+                if part != shard:
+                    shard, document, automaton, seen, waiting = part, key, Automaton(), set(), []
                 if key != document:
                     for text in waiting:
                         automaton.add(text.split(" "))
@@ -182,11 +183,11 @@ def _known(passages: DataFrame, window: int) -> DataFrame:
                 ends += [start + b for _, b in spans]
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(at), batch.column("digest").take(at), pa.array(starts, pa.int32()),
-                 pa.array(ends, pa.int32())], names=["key", "digest", "start", "end"])
+                [batch.column("key").take(at), batch.column("version").take(at), pa.array(starts, pa.int32()),
+                 pa.array(ends, pa.int32())], names=["key", "version", "start", "end"])
 
     key = passages.schema["key"].dataType.simpleString()
-    return passages.mapInArrow(stream, f"key {key}, digest int, start int, end int")
+    return passages.mapInArrow(stream, f"key {key}, version int, start int, end int")
 
 
 @F.arrow_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()),
@@ -214,19 +215,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "do
     removal. Null and empty texts have no words. Rows with a null key stay whole; rows that share a key
     don't count as earlier than each other. An empty table gives no rows.
     """
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.hash(F.col(f"`{text}`")).alias("digest"),
-                       F.col(f"`{text}`").alias("text"))
-    keyed = rows.where("key IS NOT NULL")
-    found = _with_anchors(keyed, window)
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    found = _with_anchors(rows.where("key IS NOT NULL"), window)
+    # Tells texts apart that share a key; nearly always 1.
+    version = F.dense_rank().over(Window.partitionBy("key").orderBy("text"))
+    keyed = rows.where("key IS NOT NULL").withColumn("version", version)
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     wanted = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("wanted"))
     passages = _passages(keyed.join(wanted, "key"), window)
-    known = (_known(passages.repartition("anchor").sortWithinPartitions("anchor", "key"), window)
-             .groupBy("key").agg(F.collect_list(F.struct("digest", "start", "end")).alias("spans")))
+    known = (_known(passages.repartition("shard").sortWithinPartitions("shard", "key"), window)
+             .groupBy("key").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans")))
     spans = F.lit(None).cast(known.schema["spans"].dataType)
-    marked = keyed.join(known, "key", "left").select("key", "digest", "text", "spans").union(
-        rows.where("key IS NULL").select("key", "digest", "text", spans))
-    own = F.filter("spans", lambda s: s["digest"] == F.col("digest"))
+    marked = keyed.join(known, "key", "left").select("key", "version", "text", "spans").union(
+        rows.where("key IS NULL").select("key", F.lit(1), "text", spans))
+    own = F.filter("spans", lambda s: s["version"] == F.col("version"))
     return marked.withColumn("clean", without_spans("text", own)).select("key", "clean.*")
 
 

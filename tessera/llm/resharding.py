@@ -1,16 +1,17 @@
 """Resharding a stored table while moving as few bytes as possible.
 
-The table's files are the old shards. The rows of each file fall into blocks;
-only the blocks' sizes reach the Spark driver, and their number has a fixed
-bound. A minimum-cost flow from old shard sizes to the capacities of the new
-shards, where staying is free and moving costs its bytes, says how much each
-old shard sends where. Blocks are dealt out accordingly and the shards that
-gain or lose any are written anew; the others keep their files.
+Every file of the table gets a home among the new shards, so that these are about
+equally full. A minimum-cost flow from what the homes hold to what they should hold, where
+staying is free and moving costs its bytes, says how much each shard sends where. The
+surplus is cut from as few files as will do: their rows fall into blocks, which are dealt out
+by the flow and written anew. All other files stay as they are. Only the sizes of files
+and of the blocks of cut files reach the Spark driver.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from heapq import heapify, heapreplace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from pyspark.sql import functions as F
 from tessera.llm.common import stored
 from tessera.sources.store import shared_folder
 
-#: Old files beyond the number of new shards; nothing can stay there.
-ELSEWHERE = -1
-
 
 def min_cost_flow(supply: dict, capacity: dict, cost) -> dict[tuple, int]:
     """Amounts by (from, to) that bring all ``supply`` into ``capacity`` at the least total cost.
@@ -60,18 +58,55 @@ def min_cost_flow(supply: dict, capacity: dict, cost) -> dict[tuple, int]:
     return {k: v for k, v in flow.items() if v}
 
 
-def deal_blocks(blocks: list[tuple[int, int, int]], shards: int) -> list[tuple[int, int, int]]:
-    """New shard of each (old shard, block, bytes), as (old shard, block, new shard)."""
-    supply, total = defaultdict(int), sum(size for *_, size in blocks)
-    for old, _, size in blocks:
-        supply[old] += size
+def choose_homes(sizes: dict[str, int], shards: int) -> dict[str, int]:
+    """A shard for each file: the largest file first, always to the emptiest shard."""
+    full = [(0, shard) for shard in range(shards)]
+    heapify(full)
+    homes = {}
+    for file in sorted(sizes, key=lambda f: (-sizes[f], f)):
+        size, homes[file] = full[0]
+        heapreplace(full, (size + sizes[file], homes[file]))
+    return homes
+
+
+def plan_moves(sizes: dict[str, int], homes: dict[str, int], shards: int) -> dict[tuple[int, int], int]:
+    """Bytes that each shard sends to each other one, in all as few as possible."""
+    supply, total = dict.fromkeys(range(shards), 0), sum(sizes.values())
+    for file, size in sizes.items():
+        supply[homes[file]] += size
     capacity = {t: (total * (t + 1)) // shards - (total * t) // shards for t in range(shards)}
-    owed = min_cost_flow(dict(supply), capacity, lambda s, t: 0 if s == t else 1)
+    flow = min_cost_flow(supply, capacity, lambda s, t: 0 if s == t else 1)
+    return {move: amount for move, amount in flow.items() if move[0] != move[1]}
+
+
+def choose_cuts(sizes: dict[str, int], homes: dict[str, int], moves: dict[tuple[int, int], int]) -> list[str]:
+    """Files that hold what leaves each shard: the smallest that suffices, or the largest and then more."""
+    cuts = []
+    for shard in sorted({s for s, _ in moves}):
+        leaving = sum(amount for (s, _), amount in moves.items() if s == shard)
+        own = sorted((size, file) for file, size in sizes.items() if homes[file] == shard)
+        while leaving > 0:
+            size, file = next((f for f in own if f[0] >= leaving), own[-1])
+            own.remove((size, file))
+            cuts.append(file)
+            leaving -= size
+    return cuts
+
+
+def deal_blocks(blocks: list[tuple[str, int, int]], homes: dict[str, int],
+                moves: dict[tuple[int, int], int]) -> list[tuple[str, int, int]]:
+    """New shard of each (file, block, bytes) of the cut files, as (file, block, shard)."""
+    owed: dict[tuple[int, int], int] = defaultdict(int, moves)
+    for file, _, size in blocks:
+        owed[homes[file], homes[file]] += size
+    for (s, _), amount in moves.items():
+        owed[s, s] -= amount
     dealt = []
-    for old, block, size in sorted(blocks, key=lambda b: (-b[2], b[0], b[1])):
-        to = max(range(shards), key=lambda t: (owed.get((old, t), 0), t == old))
-        owed[old, to] = owed.get((old, to), 0) - size
-        dealt.append((old, block, to))
+    for file, block, size in sorted(blocks, key=lambda b: (-b[2], b[0], b[1])):
+        home = homes[file]
+        to = max((t for s, t in list(owed) if s == home), key=lambda t: (owed[home, t], t == home, -t))
+        owed[home, to] -= size
+        dealt.append((file, block, to))
     return dealt
 
 
@@ -86,33 +121,32 @@ def reshard(spark: SparkSession, path: str, shards: int = 8, text: str = "text",
 
     Returns ``row`` (all columns), ``shard`` and ``slot``, the row's place in its
     shard, gapless from 0. ``path`` itself stays as it is. Null texts count
-    one byte; repeated rows are placed one by one; an empty table gives no rows.
-    At most ``blocks`` * (``shards`` + 1) block sizes are planned on the Spark driver.
+    one byte; repeated rows are placed one by one, and equal texts may part; an empty table gives no
+    rows. A file is cut into ``blocks`` at most, and about one file a shard is cut.
     """
     table = spark.read.parquet(path)
     columns = F.struct(*[F.col(f"`{c}`") for c in table.columns]).alias("row")
-    names = sorted(f.rsplit("/", 1)[-1] for f in table.inputFiles())[:shards]
-    known = [F.lit(x) for i, name in enumerate(names) for x in (name, i)]
-    old = F.coalesce(F.element_at(F.create_map(*known), F.col("_metadata.file_name")) if known
-                     else F.lit(None).cast("int"), F.lit(ELSEWHERE))
-    spot = F.col("_metadata.row_index") + F.when(
-        old == ELSEWHERE, F.pmod(F.xxhash64("_metadata.file_name"), F.lit(blocks))).otherwise(0)
-    placed = table.select(columns, old.alias("old"), F.pmod(spot, F.lit(blocks)).cast("int").alias("block"))
-    sizes = placed.groupBy("old", "block").agg(F.sum(_size(F.col(f"row.`{text}`"))).alias("size"))
-    dealt = deal_blocks([tuple(r) for r in sizes.collect()], shards)
-
-    touched = {x for o, _, new in dealt if o != new for x in (o, new)}
-    plan = F.broadcast(spark.createDataFrame(dealt, "old int, block int, shard int"))
-    folder = shared_folder(spark, "shards")
-    (placed.join(plan, ["old", "block"]).where(F.col("shard").isin(sorted(touched)))
-     .select("shard", "row").hint("rebalance", "shard")
-     .write.partitionBy("shard").parquet(folder))
-    file, index = F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index")
-    laid_out = table.select(columns, old.alias("shard"), file, index).where(
-        ~F.col("shard").isin([ELSEWHERE, *sorted(touched)]))
-    if touched:
+    file, index = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")
+    size = F.sum(_size(F.col(f"`{text}`"))).alias("size")
+    sizes = {r["file"]: r["size"] for r in table.groupBy(file).agg(size).collect()}
+    homes = choose_homes(sizes, shards)
+    moves = plan_moves(sizes, homes, shards)
+    cuts = choose_cuts(sizes, homes, moves)
+
+    placed = table.select(columns, file, index)
+    kept = spark.createDataFrame([(f, home) for f, home in homes.items() if f not in set(cuts)], "file string, shard int")
+    laid_out = placed.join(F.broadcast(kept), "file").select("row", "shard", "file", "index")
+    if cuts:
+        cut = placed.where(F.col("_metadata.file_path").isin(cuts)).withColumn(
+            "block", F.pmod("index", F.lit(blocks)).cast("int"))
+        by_block = cut.groupBy("file", "block").agg(F.sum(_size(F.col(f"row.`{text}`"))).alias("size"))
+        dealt = deal_blocks([tuple(r) for r in by_block.collect()], homes, moves)
+        plan = F.broadcast(spark.createDataFrame(dealt, "file string, block int, shard int"))
+        folder = shared_folder(spark, "shards")
+        (cut.join(plan, ["file", "block"]).select("shard", "row").hint("rebalance", "shard")
+         .write.partitionBy("shard").parquet(folder))
         laid_out = laid_out.union(
-            spark.read.schema(f"row {table.select(columns).schema['row'].dataType.simpleString()}, shard int")
+            spark.read.schema(f"row {placed.schema['row'].dataType.simpleString()}, shard int")
             .parquet(folder).select("row", "shard", file, index))
     return number_slots(laid_out)
 

@@ -9,7 +9,11 @@ cells of tables.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +50,8 @@ TABLE_PARTS = {tag: _tags(within) for tags, within in (
 MAX_DEPTH = 200
 #: Cells wider than this don't widen their column.
 MAX_COLUMN = 60
+#: The most columns that a cell may span, and rows for a cell that spans all below it.
+MAX_COLUMNS, MAX_ROWS = 1000, 65534
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 #: Elements whose content is not markup.
 RAW = _tags("script style title textarea iframe noembed noframes xmp")
@@ -56,19 +62,27 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 def _attributes(tag_rest: str) -> dict[str, str]:
-    """Attributes by lower-case name; only those of tags that may hide or number something."""
-    if not re.search("hidden|style|start", tag_rest, re.IGNORECASE):
+    """Attributes by lower-case name; only those of tags that may hide, number or span something."""
+    if not re.search("hidden|style|start|span", tag_rest, re.IGNORECASE):
         return {}
     return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(tag_rest)}
 
 
+def _number(value: str | None) -> int:
+    """A span as written, 1 where it is missing or no number."""
+    value = (value or "").strip()
+    return int(value) if value.isdecimal() and len(value) < 10 else 1
+
+
 class Element:
-    __slots__ = ("tag", "shown", "start", "children")
+    __slots__ = ("tag", "shown", "start", "columns", "rows", "children")
 
     def __init__(self, tag: str, attrs: dict[str, str]):
         self.tag = tag
         self.shown = tag not in NOT_SHOWN and "hidden" not in attrs and not _HIDDEN.search(attrs.get("style", ""))
         self.start = attrs.get("start") or "1"
+        self.columns = min(_number(attrs.get("colspan")) or 1, MAX_COLUMNS)
+        self.rows = _number(attrs.get("rowspan")) or MAX_ROWS
         self.children: list[Element | str] = []
 
 
@@ -141,6 +155,49 @@ class TreeBuilder:
             self.open[-1].children.append(unescape(data))
 
 
+class Cell(NamedTuple):
+    """A table cell's lines of text and how many columns and rows it spans."""
+
+    lines: list[str]
+    columns: int
+    rows: int
+
+
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """First column, column after the last and lines of each cell, past the cells that reach down from above."""
+    placed, busy = [], {}
+    for r, row in enumerate(rows):
+        placed.append([])
+        at = 0
+        for cell in row:
+            while busy.get(at, -1) >= r:
+                at += 1
+            if cell.rows > 1:
+                busy.update(dict.fromkeys(range(at, at + cell.columns), r + cell.rows - 1))
+            placed[-1].append((at, at + cell.columns, cell.lines))
+            at += cell.columns
+    return placed
+
+
+def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> Iterator[str]:
+    """Lines of a table whose cells start where their column does."""
+    starts = sorted({first for row in rows for first, *_ in row})
+    rows = [[(bisect_left(starts, first), bisect_left(starts, after), lines) for first, after, lines in row]
+            for row in rows]
+    widths = [0] * len(starts)
+    for first, after, lines in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1] - cell[0]):
+        wanted = min(MAX_COLUMN, max(map(len, lines), default=0))
+        widths[after - 1] += max(0, wanted - sum(widths[first:after]) - 2 * (after - first - 1))
+    offsets = [0, *accumulate(width + 2 for width in widths)]
+    for row in rows:
+        for k in range(max((len(lines) for *_, lines in row), default=0)):
+            line = ""
+            for first, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    line = (line + "  " if line else "").ljust(offsets[first]) + lines[k]
+            yield line
+
+
 class Layout:
     """Lines of text that grow as elements are added."""
 
@@ -209,19 +266,13 @@ class Layout:
             self.gap = 1
         for caption in captions:
             self.add(caption)
-        widths = [0] * max(map(len, rows), default=0)
-        for row in rows:
-            for i, cell in enumerate(row):
-                widths[i] = max(widths[i], min(MAX_COLUMN, max(map(len, cell), default=0)))
         self.end_line()
-        for row in rows:
-            for k in range(max(map(len, row), default=0)):
-                self.put(["  ".join((cell[k] if k < len(cell) else "").ljust(width)
-                                    for cell, width in zip(row, widths, strict=False)).rstrip()])
-
-    def _rows(self, node: Element, captions: list[Element]) -> list[list[list[str]]]:
-        """Lines of each cell, by row; what stands outside cells and captions is added before the table."""
-        rows: list[list[list[str]]] = []
+        for line in _aligned(_placed(rows)):
+            self.put([line])
+
+    def _rows(self, node: Element, captions: list[Element]) -> list[list[Cell]]:
+        """The cells of each row; what stands outside cells and captions is added before the table."""
+        rows: list[list[Cell]] = []
         loose = False
         for child in node.children:
             if isinstance(child, str):
@@ -229,10 +280,14 @@ class Layout:
             elif child.shown and child.tag in ("td", "th"):
                 if not loose:
                     rows.append([])
-                rows[-1].append(render(child.children))
+                rows[-1].append(Cell(render(child.children), child.columns, child.rows))
                 loose = True
             elif child.shown and child.tag in ("tr", "thead", "tbody", "tfoot"):
-                rows += self._rows(child, captions)
+                found = self._rows(child, captions)
+                if child.tag != "tr":  # no cell reaches beyond its group of rows
+                    found = [[cell._replace(rows=min(cell.rows, len(found) - i)) for cell in row]
+                             for i, row in enumerate(found)]
+                rows += found
                 loose = False
             elif child.tag == "caption":
                 captions.append(child)

@@ -272,6 +272,11 @@ def test_page_text_layout():
 def test_page_text_without_optional_tags():
     assert page_text("<head><title>T</title><p>Hello") == page_text("<head><title>T</title> Hello") == "Hello"
     assert page_text("<table><tr><form><td>a<td>b</table>") == "a  b"
+    assert page_text("<table><tr><th colspan=2>Name<th>Age<tr><td>Al<td>Ost<td>3<tr><td rowspan=2>Bea<td>Li<td>41"
+                     "<tr><td>Lu<td>7</table>") == "Name      Age\nAl   Ost  3\nBea  Li   41\n     Lu   7"
+    assert page_text("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td colspan=999>e<td>f</table>"
+                     ) == "a  b\n   c\nd  e  f"
+    assert page_text("<table><tr><td colspan=2>a wide title<tr><td>a<td>b</table>") == "a wide title\na  b"
     assert page_text("<table>note<tr><td>a<td>b</table>") == "note\n\na  b"
 
 

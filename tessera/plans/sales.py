@@ -17,6 +17,9 @@ date never sits in one task. Rule counts are taken in the pass that writes each
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,7 @@ from tessera.operators.quality import (DROP, FAIL, WARN, Rule, enforce_fail_rule
                                        expect_or_fail, quarantine, rule_counts)
 from tessera.operators.relational import latest_per_key, star_join
 from tessera.plans.common import run_store
+from tessera.sources.catalog import expire_versions, publish, table_scan
 from tessera.sources.sinks import materialize
 from tessera.sources.store import TableStore
 from tessera.sources.tables import csv_scan, read_table
@@ -193,6 +197,36 @@ def refresh_sales_layers(spark: SparkSession, csv_folders: dict[str, str], store
     return store.read("daily_sales")
 
 
+#: Where readers find each stored table of the sales layers.
+SALES_NAMES = {"customers": "bronze.customers", "products": "bronze.products", "orders": "bronze.orders",
+               "sales": "silver.sales", "daily_sales": "gold.daily_sales"}
+
+
+def publish_sales_layers(spark: SparkSession, csv_folders: dict[str, str], store: TableStore) -> DataFrame:
+    """Refresh the sales layers, then let each table's name show its new version.
+
+    Names change only after all layers are written, so readers never see layers of different
+    refreshes for longer than the five renamings take.
+    """
+    daily = refresh_sales_layers(spark, csv_folders, store)
+    for table, name in SALES_NAMES.items():
+        publish(store, table, name)
+    return daily
+
+
+def expire_sales_layers(store: TableStore) -> list[str]:
+    """Remove stored versions of the sales layers that no reader finds any more."""
+    return expire_versions(store, SALES_NAMES, SALES_NAMES.values())
+
+
+def published_row_counts(spark: SparkSession, names: Iterable[str] = tuple(SALES_NAMES.values())) -> DataFrame:
+    """``layer``, ``table_name`` and ``row_count`` of every named table, read by its name alone."""
+    counts = [table_scan(spark, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name.split(".")[0]).alias("layer"), F.lit(name.split(".")[1]).alias("table_name"), "row_count")
+        for name in names]
+    return reduce(DataFrame.union, counts)
+
+
 METRICS_SCHEMA = ("dataset string, rule string, action string, evaluated bigint, passed bigint, "
                   "failed bigint")
 

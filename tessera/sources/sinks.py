@@ -15,7 +15,7 @@ from tessera.operators.quality import (DROP, FAIL, Rule, RuleViolation, expect_o
 from tessera.sources.store import TableStore
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
@@ -30,7 +30,7 @@ def create_table(spark: SparkSession, name: str, schema: StructType, location: s
 
 def bootstrap_table(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` only if nothing is there yet; True if it was written."""
-    if _exists(df.sparkSession, path):
+    if path_exists(df.sparkSession, path):
         return False
     df.write.mode("errorifexists").parquet(path)
     return True

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +64,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # -- file-system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -136,8 +138,19 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_path(name)}/{version}")
+        self._written.add(self.version_path(name, version))
         return version
 
+    def remove_superseded(self, name: str, keep: Collection[str | None] = ()) -> list[str]:
+        """Remove the older versions of ``name`` that this store wrote, but for the folders in ``keep``."""
+        old = [self.version_path(name, v) for v in self.versions(name)[:-1]]
+        gone = [folder for folder in old if folder in self._written and folder not in keep]
+        for folder in gone:
+            fs, hpath = self._fs_path(folder)
+            fs.delete(hpath, True)
+            self._written.discard(folder)
+        return gone
+
     def append(self, df: DataFrame, name: str, tag: str | None = None) -> str:
         """Add the rows of ``df`` to the newest version (creating the first)."""
         version = self.latest(name)

@@ -1,4 +1,4 @@
-"""Readers for the raw inputs: Parquet tables, headed CSV exports and catalog tables."""
+"""Readers for the raw inputs: Parquet tables and headed CSV exports."""
 
 from __future__ import annotations
 
@@ -41,12 +41,3 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
         if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in df.schema.fields])
 
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by bare or layer-qualified name."""
-    return spark.read.table(name)
-
-
-def snapshot_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the current contents of a table stored at ``path``."""
-    return spark.read.format(fmt).load(path)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.json_codec import CLICK_EVENT_SCHEMA, CORRUPT_COLUMN
 from tessera.operators.sessions import FUNNEL_STEPS, VALUE, ordered_funnel
-from tessera.plans.clicks import CLICK_COLUMNS, decode_click_lines
+from tessera.plans.clicks import decode_click_lines
 from tessera.streaming.ingest import DedupIngest
 from tessera.streaming.runner import finish, limited, with_trigger
 
@@ -38,7 +38,7 @@ def click_lines_ingest(events_path: str, quarantine_path: str) -> DedupIngest:
         decode=lambda lines: decode_click_lines(lines, "value").withColumn("_line", F.col(CORRUPT_COLUMN)),
         is_bad=F.col(CORRUPT_COLUMN).isNotNull(),
         quarantine_columns=[F.col("_line").alias("line")],
-        event_columns=CLICK_COLUMNS)
+        event_schema=CLICK_EVENT_SCHEMA)
 
 
 def run_click_lines_ingest(spark: SparkSession, source_dir: str, events_path: str, quarantine_path: str,

@@ -13,121 +13,105 @@ Each micro-batch is handled by :class:`DedupIngest` inside ``foreachBatch``:
 Every write replaces the partition ``_batch=<batch id>`` (dynamic partition
 overwrite), so a micro-batch that Spark re-executes after a failure rewrites
 its own output instead of adding to it, and the lookup reads only earlier
-batches. It looks the event ids up in the whole events table, reading only the
-id and position columns: two deliveries of an event may differ in anything
-else. The events table is also partitioned by the UTC event date for readers.
+batches. Stored ids are found through an :class:`EventIndex` beside the events
+table: two deliveries of an event may differ in anything but the id. The
+events table is also partitioned by the UTC event date for readers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import DateType, LongType, StructType
 
 from tessera.functions.scalars import utc_date
 from tessera.operators.relational import earliest_per_key
+from tessera.sources.sinks import path_exists
+from tessera.streaming.index import BATCH, EventIndex, read_or_empty, write_batch
 
-BATCH = "_batch"
 EVENT_DATE = "_event_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    if not _exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # only empty batches so far
-            return None
-        raise
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, BATCH).parquet(path))
-
-
 class DedupIngest:
-    """``foreachBatch`` handler that appends decoded events and quarantines bad records."""
+    """``foreachBatch`` handler that appends decoded events and quarantines bad records.
+
+    ``on_change``, if given, gets what each micro-batch adds to the events table and what it
+    supersedes there (key, position and ``carried`` columns), and the batch id.
+    """
 
     def __init__(self, events_path: str, quarantine_path: str,
                  decode: Callable[[DataFrame], DataFrame], is_bad: Column,
-                 quarantine_columns: Sequence[Column | str], event_columns: Sequence[str],
+                 quarantine_columns: Sequence[Column | str], event_schema: StructType,
                  order_by: Sequence[str] = (), key: str = "event_id", time_col: str = "event_time",
-                 superseded_path: str | None = None):
+                 superseded_path: str | None = None, carried: Sequence[str] = (),
+                 on_change: Callable[[DataFrame, DataFrame, int], None] | None = None):
         self.events_path = events_path
         self.quarantine_path = quarantine_path
         self.superseded_path = superseded_path
         self.decode = decode
         self.is_bad = is_bad
         self.quarantine_columns = list(quarantine_columns)
-        self.event_columns = list(event_columns)
+        self.event_schema = event_schema
         self.order_by = list(order_by)
         self.key = key
         self.time_col = time_col
+        self.on_change = on_change
+        self.position = StructType([event_schema[c] for c in (key, *order_by)])
+        self.index = EventIndex(f"{events_path.rstrip('/')}_index", key,
+                                StructType([event_schema[c] for c in (key, *order_by, *carried)]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         decoded = self.decode(batch).persist()
         try:
-            _write_batch(decoded.where(self.is_bad).select(*self.quarantine_columns),
-                         self.quarantine_path, batch_id)
-            good = decoded.where(~self.is_bad & F.col(self.key).isNotNull()).select(*self.event_columns)
+            write_batch(decoded.where(self.is_bad).select(*self.quarantine_columns), self.quarantine_path, batch_id)
+            good = decoded.where(~self.is_bad & F.col(self.key).isNotNull()).select(*self.event_schema.names)
             if self.order_by:
                 firsts = earliest_per_key(good, [self.key], self.order_by)
             else:
                 firsts = good.dropDuplicates([self.key])
             firsts = firsts.withColumn(EVENT_DATE, utc_date(self.time_col)).persist()
-            fresh, beaten = self._against_stored(spark, firsts, batch_id)
-            _write_batch(fresh, self.events_path, batch_id, [EVENT_DATE])
+            fresh, beaten = self._against_stored(firsts, batch_id)
+            write_batch(fresh, self.events_path, batch_id, [EVENT_DATE])
             if self.superseded_path is not None:
-                _write_batch(beaten, self.superseded_path, batch_id)
+                write_batch(beaten.select(*self.position.names), self.superseded_path, batch_id)
+            if self.on_change is not None:
+                self.on_change(fresh, beaten, batch_id)
+            self.index.add(fresh, batch_id)
             firsts.unpersist()
         finally:
             decoded.unpersist()
 
-    def _against_stored(self, spark: SparkSession, firsts: DataFrame, batch_id: int):
-        key_cols = [self.key] + self.order_by
-        empty_beaten = firsts.select(*key_cols).limit(0)
-        if _read(spark, self.events_path) is None:
-            return firsts, empty_beaten
-        stored = self.read_events(spark, include_internal=True, before_batch=batch_id).select(*key_cols)
+    def _against_stored(self, firsts: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Events to store, and the stored ones that they replace."""
+        stored = self.index.find(firsts, batch_id)
         if not self.order_by:
-            return firsts.join(stored.select(self.key), self.key, "left_anti"), empty_beaten
-        s = stored.select(self.key, F.struct(*self.order_by).alias("_old"))
-        n = firsts.withColumn("_new", F.struct(*self.order_by))
-        joined = n.join(s, self.key, "left")
-        fresh = joined.where(F.col("_old").isNull() | (F.col("_new") < F.col("_old"))).select(*firsts.columns)
-        beaten = (joined.where(F.col("_old").isNotNull() & (F.col("_new") < F.col("_old")))
-                  .select(self.key, *[F.col(f"_old.{c}").alias(c) for c in self.order_by]))
-        return fresh, beaten
-
-    def read_events(self, spark: SparkSession, include_internal: bool = False,
-                    before_batch: int | None = None) -> DataFrame:
-        """The events table: stored survivors minus superseded records (of batches before one)."""
-        events = _read(spark, self.events_path)
-        if events is None:
-            raise FileNotFoundError(f"no events stored in {self.events_path}")
-        if before_batch is not None:
-            events = events.where(F.col(BATCH) < before_batch)
-        gone = _read(spark, self.superseded_path) if self.superseded_path is not None else None
-        if gone is not None:
-            if before_batch is not None:
-                gone = gone.where(F.col(BATCH) < before_batch)
-            gone = gone.drop(BATCH)
-            events = events.join(gone, [self.key] + self.order_by, "left_anti")
-        return events if include_internal else events.select(*self.event_columns)
+            return firsts.join(stored, self.key, "left_anti"), stored.limit(0)
+        best = earliest_per_key(stored.join(firsts.select(self.key), self.key, "left_semi"), [self.key], self.order_by)
+        old = best.select(F.col(self.key), F.struct(*self.order_by).alias("_old"), F.struct("*").alias("_stored"))
+        joined = firsts.withColumn("_new", F.struct(*self.order_by)).join(old, self.key, "left")
+        ranks_first = F.col("_new") < F.col("_old")
+        return (joined.where(F.col("_old").isNull() | ranks_first).select(*firsts.columns),
+                joined.where(ranks_first).select("_stored.*"))
+
+    def read_events(self, spark: SparkSession) -> DataFrame:
+        """The events table: stored survivors minus superseded records."""
+        events = read_or_empty(spark, self.events_path, StructType([*self.event_schema.fields])
+                               .add(EVENT_DATE, DateType()).add(BATCH, LongType()))
+        if self.superseded_path is not None:
+            gone = read_or_empty(spark, self.superseded_path, self.position)
+            events = events.join(gone, self.position.names, "left_anti")
+        return events.select(*self.event_schema.names)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame | None:
-        found = _read(spark, self.quarantine_path)
-        return found.drop(BATCH) if found is not None else None
+        """The records that did not decode, or None before the first of them."""
+        if not path_exists(spark, self.quarantine_path):
+            return None
+        try:
+            return spark.read.parquet(self.quarantine_path).drop(BATCH)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # only batches without any
+                return None
+            raise

@@ -13,23 +13,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType, TimestampType
 
-from tessera.functions.json_codec import CORRUPT_COLUMN
-from tessera.plans.shop import SHOP_FIELDS, decode_messages, encode_events, good_events
+from tessera.functions.json_codec import CORRUPT_COLUMN, SHOP_EVENT_SCHEMA
+from tessera.plans.shop import decode_messages, encode_events, good_events
+from tessera.sources.store import shared_folder
+from tessera.streaming.index import read_or_empty
 from tessera.streaming.ingest import DedupIngest
 from tessera.streaming.runner import finish, limited, with_trigger
 
-EVENT_COLUMNS = SHOP_FIELDS + ["partition", "offset", "broker_time"]
+EVENT_SCHEMA = (StructType([*SHOP_EVENT_SCHEMA.fields]).add("partition", IntegerType()).add("offset", LongType())
+                .add("broker_time", TimestampType()))
 
 # Columns of a message as the broker source delivers it.
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
                   "timestamp timestamp, timestampType int")
 
+# Columns of a file topic.
+TOPIC_SCHEMA = (StructType().add("topic", StringType()).add("partition", IntegerType()).add("key", BinaryType())
+                .add("value", BinaryType()))
+
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str,
                    options: Mapping[str, str] | None = None) -> DataFrame:
@@ -46,15 +54,16 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str,
     return reader.load()
 
 
-def shop_ingest(events_path: str, quarantine_path: str, superseded_path: str) -> DedupIngest:
+def shop_ingest(events_path: str, quarantine_path: str, superseded_path: str, carried: Sequence[str] = (),
+                on_change: Callable[[DataFrame, DataFrame, int], None] | None = None) -> DedupIngest:
     bad = ~F.col("_has_value") | F.col(CORRUPT_COLUMN).isNotNull()
     return DedupIngest(
         events_path, quarantine_path,
         decode=lambda m: decode_messages(m, keep_presence=True, keep_raw=True),
         is_bad=bad,
         quarantine_columns=["partition", "offset", "broker_time", "raw_value"],
-        event_columns=EVENT_COLUMNS, order_by=["partition", "offset"],
-        superseded_path=superseded_path)
+        event_schema=EVENT_SCHEMA, order_by=["partition", "offset"],
+        superseded_path=superseded_path, carried=carried, on_change=on_change)
 
 
 def run_shop_ingest(messages: DataFrame, events_path: str, quarantine_path: str, superseded_path: str,
@@ -117,9 +126,8 @@ def shop_publish_stream(spark: SparkSession, root: str, num_partitions: int = 12
     subfolder per partition; every message of a session key lands in the
     same partition.
     """
-    from tessera.sources.store import shared_folder
     base = shared_folder(spark, "shop-topic")
     source = stored_messages(spark, root, "shop_messages")
     publish_events(encoded_good_events(source), "shop-events", f"{base}/checkpoint", fmt="parquet",
                    path=f"{base}/topic", num_partitions=num_partitions)
-    return spark.read.parquet(f"{base}/topic").select("topic", "partition", "key", "value")
+    return read_or_empty(spark, f"{base}/topic", TOPIC_SCHEMA)

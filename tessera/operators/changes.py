@@ -73,10 +73,15 @@ def write_change_table(changes: DataFrame, path: str) -> None:
     changes.write.mode("errorifexists").partitionBy(COMMIT_VERSION).parquet(path)
 
 
-def change_feed_scan(spark: SparkSession, path: str, starting_version: int,
+def change_feed_scan(spark: SparkSession, path: str, schema: str, starting_version: int | None = None,
                      ending_version: int | None = None) -> DataFrame:
-    """Stored change rows from ``starting_version`` onward, inclusive; older partitions are not read."""
-    df = spark.read.parquet(path).where(F.col(COMMIT_VERSION) >= starting_version)
+    """Stored change rows from ``starting_version`` onward, inclusive; older partitions are not read.
+
+    A change table without rows has no files to tell its columns, so readers name them in ``schema``.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    if starting_version is not None:
+        df = df.where(F.col(COMMIT_VERSION) >= starting_version)
     if ending_version is not None:
         df = df.where(F.col(COMMIT_VERSION) <= ending_version)
     return df

@@ -208,6 +208,24 @@ def scd2_with_surrogate(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec
     return scd2_load(dim, staged, spec, as_of)
 
 
+def versions_by_record_time(records: DataFrame, spec: Scd2Spec, record_time: str) -> DataFrame:
+    """The whole history of every key from all its records, wherever they were delivered.
+
+    ``records`` holds at most one row per key and ``record_time``, with the hash column. Records follow
+    each other by that time, a null one first. A record opens a version where its hash differs from the
+    record before it and is valid until the next version opens, so a late record splits
+    the interval it belongs to.
+    """
+    types = _output_types(records, spec)
+    by_time = Window.partitionBy(*spec.keys).orderBy(F.col(record_time).asc_nulls_first())
+    opens = F.row_number().over(by_time) == 1
+    opens = opens | ~F.col(spec.hash_col).eqNullSafe(F.lag(spec.hash_col).over(by_time))
+    opened = records.withColumn("_opens", opens).where("_opens")
+    stamp = {spec.valid_from: F.col(record_time), spec.valid_to: F.lead(record_time).over(by_time),
+             spec.current: F.lead(F.lit(True)).over(by_time).isNull()}
+    return opened.select(*[stamp.get(c, F.col(c)).cast(types[c]).alias(c) for c in spec.columns()])
+
+
 def integrity_report(dim: DataFrame, spec: Scd2Spec, key: str | None = None) -> DataFrame:
     """Keys whose versions break the type-2 invariants, one row per (key, problem).
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import row_hash_exact
 from tessera.functions.scalars import duration_hours, ts_literal, utc_date
+from tessera.operators.dimensions import StoredDimension
 from tessera.operators.facts import append_new_facts, lookup_composite_key, lookup_current_key
 from tessera.operators.keys import max_key, number_rows
 from tessera.operators.layout import zorder_rewrite
@@ -147,11 +148,13 @@ class FeedLoad:
         return f"v{self.first:06d}-{self.last:06d}-{self.as_of:%Y%m%dT%H%M%S}"
 
 
+def patient_dimension(store: TableStore) -> StoredDimension:
+    """The stored patient dimension; its table ``dim_patient`` alone has the current versions."""
+    return StoredDimension(store, "dim_patient", PATIENT_SPEC)
+
+
 def load_patients(store: TableStore, net: DataFrame, load: FeedLoad) -> None:
-    if store.has_tag("dim_patient", load.tag):
-        return
-    dim = store.read("dim_patient") if store.exists("dim_patient") else None
-    store.replace(scd2_load(dim, stage_patients(net), PATIENT_SPEC, load.as_of), "dim_patient", tag=load.tag)
+    patient_dimension(store).load(stage_patients(net), load.as_of, load.tag)
 
 
 def load_departments(store: TableStore, net: DataFrame, load: FeedLoad) -> None:
@@ -217,7 +220,9 @@ def load_patients_in_batches(store: TableStore, feed: DataFrame, batch_size: int
         load_patients(store, net_changes(feed, load.first, load.last), load)
         first = load.last + 1
         ran += 1
-    return store.read("dim_patient")
+    if not store.exists("dim_patient"):  # the feed has no changes yet
+        return scd2_from_changes(None, feed, first_as_of)
+    return patient_dimension(store).read()
 
 
 # -- queries over a folder of tables ---------------------------------------------
@@ -246,7 +251,7 @@ def patient_dim_scd2(spark: SparkSession, root: str) -> DataFrame:
     store, feed = run_store(spark, "admissions"), _feed(spark, root)
     for load in TWO_LOADS:
         load_patients(store, net_changes(feed, load.first, load.last), load)
-    return store.read("dim_patient")
+    return patient_dimension(store).read()
 
 
 def patient_dim_incremental_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Each load stages the newest record per customer among the rows delivered
 up to that load, hashes the tracked attributes and applies a type-2 load to
-the stored dimension; every load's whole next dimension is written once, as
-a new table version tagged with the load, so an interrupted sequence resumes
-at the first load that has not committed. Two layouts are kept:
+the stored dimension, which keeps closed versions apart from current ones. Loads are
+tagged, so an interrupted sequence resumes at the first load that has not committed. Two layouts are kept:
 
 * the case-insensitive dimension (hash over lower-cased name, email and
   phone; birthdate stored but not tracked), and
@@ -24,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import row_hash_casefold, row_hash_trimmed
+from tessera.operators.dimensions import StoredDimension
 from tessera.operators.keys import number_rows
-from tessera.operators.layout import zorder_rewrite
+from tessera.operators.layout import zorder_layout
 from tessera.operators.relational import latest_per_key
 from tessera.operators.scd import (Scd2Spec, current_rows, detect_changes, integrity_report,
-                                   rows_as_of, scd2_load)
+                                   rows_as_of, scd2_load, versions_by_record_time)
 from tessera.plans.common import run_store
 from tessera.sources.store import TableStore
 from tessera.sources.tables import read_table
@@ -55,6 +55,10 @@ def load_time(load: int) -> datetime:
 
 # -- staging -----------------------------------------------------------------
 
+# Which of a customer's records with one record time counts: the highest in these columns, nulls lowest.
+TIE_BREAKERS = ["customer_name", "email", "phone", "birthdate", "batch_id"]
+
+
 def latest_records(records: DataFrame, load: int | None = None) -> DataFrame:
     """Newest record per customer among rows delivered up to ``load`` (all rows by default).
 
@@ -63,7 +67,7 @@ def latest_records(records: DataFrame, load: int | None = None) -> DataFrame:
     if load is not None:
         records = records.where(F.col("batch_id") <= load)
     return latest_per_key(records.select(*RECORD_COLUMNS), ["customer_id"],
-                          ["regis_date", "customer_name", "email", "phone", "birthdate", "batch_id"])
+                          ["regis_date", *TIE_BREAKERS])
 
 
 def casefold_hash(df: DataFrame) -> DataFrame:
@@ -95,14 +99,10 @@ def run_loads(store: TableStore, name: str, records: DataFrame, loads: Sequence[
     after a failure continues where the previous run stopped.
     """
     stage = stage_surrogate if spec.surrogate else stage_casefold
+    dimension = StoredDimension(store, name, spec)
     for load, as_of in loads:
-        tag = f"load{load}-{as_of:%Y%m%dT%H%M%S}"
-        if store.has_tag(name, tag):
-            continue
-        dim = store.read(name) if store.exists(name) else None
-        nxt = scd2_load(dim, stage(records, load), spec, as_of, single_pass=single_pass)
-        store.replace(nxt, name, tag=tag)
-    return store.read(name)
+        dimension.load(stage(records, load), as_of, f"load{load}-{as_of:%Y%m%dT%H%M%S}", single_pass)
+    return dimension.read()
 
 
 def bootstrap(store: TableStore, name: str, records: DataFrame, as_of: datetime,
@@ -114,6 +114,13 @@ def bootstrap(store: TableStore, name: str, records: DataFrame, as_of: datetime,
     return True
 
 
+def rebuild_history(store: TableStore, name: str, records: DataFrame) -> DataFrame:
+    """Store the dimension anew from all records by record time, so that late ones land where they belong."""
+    counted = latest_per_key(records.select(*RECORD_COLUMNS), ["customer_id", "regis_date"], TIE_BREAKERS)
+    store.replace(versions_by_record_time(casefold_hash(counted), CASEFOLD_SPEC, "regis_date"), name, tag="backfill")
+    return store.read(name)
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "customer_records")
 
@@ -187,6 +194,11 @@ def customer_dim_three_loads(spark: SparkSession, root: str) -> DataFrame:
     return _dimension(spark, root, [1, 2, 3], replay=[(3, datetime(2026, 1, 4, tzinfo=timezone.utc))])[1]
 
 
+def customer_dim_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The customer history by record time, from the records of all loads."""
+    return rebuild_history(run_store(spark, "customers"), "dim_customer", _records(spark, root))
+
+
 def customer_dim_surrogate(spark: SparkSession, root: str) -> DataFrame:
     return _dimension(spark, root, [1, 2], spec=SURROGATE_SPEC)[1]
 
@@ -215,9 +227,9 @@ def customer_dim_history_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_dim_zorder(spark: SparkSession, root: str, num_files: int = 8) -> DataFrame:
-    store, _ = _dimension(spark, root, [1, 2])
-    zorder_rewrite(store, "dim_customer", ["customer_id", "is_current"], num_files, tag="zorder")
-    return store.read("dim_customer")
+    store, dim = _dimension(spark, root, [1, 2])
+    store.replace(zorder_layout(dim, ["customer_id", "is_current"], num_files), "dim_customer_clustered")
+    return store.read("dim_customer_clustered")
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------------

@@ -186,7 +186,7 @@ def test_rerun_after_partial_failure(spark, root, feed):
         A.run_admissions(store, f, load, cluster=True)
     assert_same_rows(store.read("fact_admission"), _py_incremental(feed))
     want = _dim_rows(py_patient_dim(feed, [(0, 59, D(1)), (60, 119, D(2)), (60, 119, D(3))]))
-    assert_same_rows(store.read("dim_patient"), want)
+    assert_same_rows(A.patient_dimension(store).read(), want)
     files = store.read("fact_admission").inputFiles()
     assert len(files) <= 8
 

@@ -11,6 +11,7 @@ import pytest
 
 from table_checks import assert_same_rows, data_dir, duck
 from tessera.plans import customers as C
+from tessera.sources.store import TableStore
 
 
 def _records(root):
@@ -234,3 +235,45 @@ def test_history_stats_match_model(spark, root):
                 a, b = vs[i - 1][c], v[c]
                 s[3 + j] += (a.lower() if a is not None else None) != (b.lower() if b is not None else None)
     assert_same_rows(C.customer_dim_history_stats(spark, root), [(t, *s) for t, s in stats.items()])
+
+
+def py_history(records):
+    """Model: each customer's preferred record per record time, one version per change of hash."""
+    best = defaultdict(dict)
+    for r in records:
+        k = _rank([r["customer_name"], r["email"], r["phone"], r["birthdate"]])
+        times = best[r["customer_id"]]
+        if r["regis_date"] not in times or k > times[r["regis_date"]][0]:
+            times[r["regis_date"]] = (k, r)
+    rows = []
+    for times in best.values():
+        versions = []
+        for _, r in (times[t] for t in sorted(times, key=lambda t: (t is not None, t))):
+            if not versions or casefold(versions[-1]) != casefold(r):
+                versions.append(r)
+        for r, following in zip(versions, [*versions[1:], None], strict=True):
+            rows.append((r["customer_id"], r["customer_name"], r["email"], r["phone"], r["birthdate"], casefold(r),
+                         following is None, r["regis_date"], following and following["regis_date"]))
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_orders_late_records_by_their_time(spark, folder):
+    root = data_dir(folder)
+    assert_same_rows(C.customer_dim_backfill(spark, root), py_history(_records(root)))
+
+
+def test_backfill_splits_the_interval_of_a_late_record(spark, tmp_path):
+    day = lambda d: datetime(2024, 1, d, tzinfo=timezone.utc)
+    # Made-up customers: the record of day 5 arrives last; that of day 7 only repeats the state before it.
+    rows = [("c", "Ana", "a@x", "1", None, day(1), 1), ("c", "Ana", "b@x", "1", None, day(9), 1),
+            ("c", "ANA", "a@x", "2", None, day(5), 3), ("c", "Ana", "a@x", "2", None, day(7), 2),
+            ("c", "Ana", "a@x", "0", None, None, 2)]
+    records = spark.createDataFrame(rows, "customer_id string, customer_name string, email string, phone string, "
+                                          "birthdate date, regis_date timestamp, batch_id int")
+    dim = C.rebuild_history(TableStore(spark, str(tmp_path)), "dim", records)
+    found = sorted(((r.effective_from, r.end_date, r.phone, r.is_current) for r in dim.collect()), key=str)
+    bare = lambda d: datetime(2024, 1, d)
+    starts = [(f and f.replace(tzinfo=None), e and e.replace(tzinfo=None), p, c) for f, e, p, c in found]
+    assert sorted(starts, key=str) == sorted([(None, bare(1), "0", False), (bare(1), bare(5), "1", False),
+                                              (bare(5), bare(9), "2", False), (bare(9), None, "1", True)], key=str)

@@ -24,6 +24,7 @@ from tessera.sources.tables import read_table
 
 KEYS = ["id"]
 VALUES = ["name", "city"]
+CHANGE_SCHEMA = "id int, name string, city string, _change_type string, _commit_version bigint"
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +62,8 @@ def scd1_versions(store: TableStore, snapshots: DataFrame) -> DataFrame:
             continue
         dim = store.read("dim_crm") if store.exists("dim_crm") else None
         store.replace(scd1_apply(dim, snapshot(snapshots, v), KEYS, VALUES, "crm_sk"), "dim_crm", tag=tag)
+    if not store.exists("dim_crm"):  # no snapshot yet
+        return scd1_apply(None, snapshots, KEYS, VALUES, "crm_sk")
     return store.read("dim_crm")
 
 
@@ -69,19 +72,18 @@ def scd1_versions(store: TableStore, snapshots: DataFrame) -> DataFrame:
 def crm_change_capture(spark: SparkSession, root: str) -> DataFrame:
     store = run_store(spark, "crm")
     path = store_changes(store, _snapshots(spark, root))
-    return spark.read.parquet(path).select(*KEYS, *VALUES, "_change_type", "_commit_version")
+    return change_feed_scan(spark, path, CHANGE_SCHEMA)
 
 
 def crm_change_feed_read(spark: SparkSession, root: str, starting_version: int = 3) -> DataFrame:
     store = run_store(spark, "crm")
     path = store_changes(store, _snapshots(spark, root))
-    return change_feed_scan(spark, path, starting_version).select(*KEYS, *VALUES, "_change_type",
-                                                                  "_commit_version")
+    return change_feed_scan(spark, path, CHANGE_SCHEMA, starting_version)
 
 
 def crm_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     snaps = _snapshots(spark, root)
-    first = snapshot_versions(snaps, "version")[0]
+    first = min(snapshot_versions(snaps, "version"), default=0)
     return apply_changes(snapshot(snaps, first), crm_changes(snaps), KEYS, VALUES, after_version=first)
 
 

@@ -8,10 +8,6 @@ They differ in what counts as a change:
 * trimmed: edge spaces removed and lower-cased on the normalised parts, the
   raw parts as they are, null parts skipped without a separator;
 * exact: parts cast to text, a null part written ``NA``; sees case.
-
-``strict_hash`` is an unambiguous alternative (JSON of the parts) for new
-tables, where ``(a, null)`` and ``(null, a)`` or a null and the text ``NA``
-must not collide.
 """
 
 from __future__ import annotations
@@ -51,8 +47,3 @@ def row_hash_trimmed(normalized: Sequence[Column | str], raw: Sequence[Column |
 def row_hash_exact(cols: Sequence[Column | str]) -> Column:
     """Case-sensitive hash of each part as text, null as ``NA``."""
     return _sha256([F.coalesce(_col(c).cast("string"), F.lit(NULL_TOKEN)) for c in cols])
-
-
-def strict_hash(cols: Sequence[str]) -> Column:
-    """Unambiguous hash: SHA-256 of the JSON object of the named columns, nulls kept."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)

@@ -63,10 +63,3 @@ def max_key(df: DataFrame, name: str) -> int:
     """Largest existing key, 0 for an empty table."""
     value = df.agg(F.max(name)).first()[0]
     return int(value) if value is not None else 0
-
-
-def assign_surrogate_keys(df: DataFrame, order_by: Sequence[str], name: str,
-                          existing: DataFrame | None = None) -> DataFrame:
-    """Number the rows of ``df`` after the largest key in ``existing``."""
-    start = max_key(existing, name) if existing is not None else 0
-    return number_rows(df, order_by, name, start=start)

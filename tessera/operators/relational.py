@@ -20,18 +20,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project(df: DataFrame, *cols: Column | str, **renames: str) -> DataFrame:
-    """Select columns (``"*"`` allowed) and rename with ``new=old`` keywords."""
-    selected = [_col(c) for c in cols] + [F.col(old).alias(new) for new, old in renames.items()]
-    return df.select(*selected)
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows where the predicate is true; null counts as false."""
-    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
-    return df.where(F.coalesce(cond, F.lit(False)))
-
-
 def star_join(fact: DataFrame, dims: Iterable[tuple[DataFrame, Sequence[str]]],
               how: str = "inner") -> DataFrame:
     """Join a fact to each dimension on its key columns, fact first.
@@ -69,22 +57,3 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
     packed = F.struct(*ordering, F.struct(*[F.col(c) for c in rest]).alias("_row"))
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
     return best.select(*[F.col(c) for c in keys], "_best._row.*").select(*df.columns)
-
-
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
-    """Keep one row per key; null keys form one group.
-
-    Without ``order_by`` the survivor is the greatest row by its column
-    values, which is deterministic (unlike ``dropDuplicates``).
-    """
-    return latest_per_key(df, keys, order_by or [])
-
-
-def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove repeats of rows that are identical whenever their keys are equal."""
-    return df.dropDuplicates(list(keys))
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct combinations of the given columns (all columns by default)."""
-    return (df.select(*cols) if cols else df).distinct()

@@ -79,15 +79,6 @@ def open_versions(staged: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
     return staged.select(*cols)
 
 
-def stamp_validity(df: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
-    """Stamp rows as open versions: valid from ``as_of``, no end, current, ingestion time if kept."""
-    cols = {spec.valid_from: ts_literal(as_of), spec.valid_to: F.lit(None).cast("timestamp"),
-            spec.current: F.lit(True)}
-    if spec.ingestion:
-        cols[spec.ingestion] = ts_literal(as_of)
-    return df.withColumns(cols)
-
-
 def current_rows(dim: DataFrame, spec: Scd2Spec) -> DataFrame:
     """The open version of every key."""
     return dim.where(F.coalesce(F.col(spec.current), F.lit(False)))
@@ -201,13 +192,6 @@ def check_as_of(last_micros: int | None, as_of) -> None:
         raise ValueError(f"load time {as_of} is not later than the last recorded change")
 
 
-def scd2_with_surrogate(dim: DataFrame | None, staged: DataFrame, spec: Scd2Spec, as_of) -> DataFrame:
-    """A type-2 load whose new versions get the next surrogate keys (``spec.surrogate`` required)."""
-    if not spec.surrogate:
-        raise ValueError("the dimension layout names no surrogate key column")
-    return scd2_load(dim, staged, spec, as_of)
-
-
 def versions_by_record_time(records: DataFrame, spec: Scd2Spec, record_time: str) -> DataFrame:
     """The whole history of every key from all its records, wherever they were delivered.
 

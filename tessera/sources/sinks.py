@@ -36,16 +36,6 @@ def bootstrap_table(df: DataFrame, path: str) -> bool:
     return True
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the contents of ``path`` (use a :class:`TableStore` to replace a table one reads)."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
-
-def write_append(df: DataFrame, path: str) -> None:
-    """Add the rows of ``df`` to ``path``."""
-    df.write.mode("append").parquet(path)
-
-
 def materialize(df: DataFrame, store: TableStore, name: str, rules: Sequence[Rule] = (),
                 dataset: str | None = None, tag: str | None = None) -> list[dict]:
     """Store ``df`` as the next version of ``name`` under its rules; returns per-rule counts.
@@ -84,4 +74,3 @@ def write_json_lines(df: DataFrame, schema: StructType, path: str, checkpoint: s
     writer = lines.writeStream.format("text").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(path)
-

@@ -39,6 +39,17 @@ TOPIC_SCHEMA = (StructType().add("topic", StringType()).add("partition", Integer
                 .add("value", BinaryType()))
 
 
+def kafka_source_options(servers: str, topic: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options of a topic's stream; a topic is read from its start unless ``options`` say otherwise."""
+    return {"startingOffsets": "earliest", **(options or {}), "kafka.bootstrap.servers": servers, "subscribe": topic}
+
+
+def kafka_sink_options(topic: str, checkpoint: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options of a stream into a topic; producer settings get the prefix that the sink asks for."""
+    producer = {k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in (options or {}).items()}
+    return {**producer, "topic": topic, "checkpointLocation": checkpoint}
+
+
 def kafka_messages(spark: SparkSession, servers: str, topic: str,
                    options: Mapping[str, str] | None = None) -> DataFrame:
     """A streaming read of a Kafka topic (needs the Kafka connector on the classpath).
@@ -47,11 +58,7 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str,
     ``startingOffsets`` or ``maxOffsetsPerTrigger`` by name, consumer
     properties (security, timeouts) with their ``kafka.`` prefix.
     """
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", "earliest"))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
+    return spark.readStream.format("kafka").options(**kafka_source_options(servers, topic, options)).load()
 
 
 def shop_ingest(events_path: str, quarantine_path: str, superseded_path: str, carried: Sequence[str] = (),
@@ -92,10 +99,8 @@ def publish_events(messages: DataFrame, topic: str, checkpoint: str, fmt: str =
     ``path``, partitioned so that one key always lands in one partition.
     """
     if fmt == "kafka":
-        writer = messages.select("key", "value").writeStream.format("kafka").option("topic", topic)
-        for k, v in (options or {}).items():
-            writer = writer.option(k if k.startswith("kafka.") else f"kafka.{k}", v)
-        writer = writer.option("checkpointLocation", checkpoint)
+        writer = messages.select("key", "value").writeStream.format("kafka").options(
+            **kafka_sink_options(topic, checkpoint, options))
         return finish(with_trigger(writer, trigger_once, interval).start(), wait)
     part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("key"), F.lit(num_partitions)))
     out = messages.select(F.lit(topic).alias("topic"), part.cast("int").alias("partition"), "key", "value")

@@ -130,3 +130,15 @@ def test_late_arrivals_match_python(spark, root):
         groups[(d["partition"], d["broker_time"].astimezone(timezone.utc).date())].append(delay)
     want = [(p, day, len(v), sum(1 for x in v if x > 3600), max(v)) for (p, day), v in groups.items()]
     assert_same_rows(S.shop_late_arrivals(spark, root), want)
+
+
+def test_broker_options_reach_the_client():
+    from tessera.streaming.shop import kafka_sink_options, kafka_source_options
+    # Made-up broker addresses and settings for the test.
+    source = kafka_source_options("broker:9093", "events", {"kafka.security.protocol": "SASL_SSL",
+                                                            "startingOffsets": "latest"})
+    assert source == {"kafka.bootstrap.servers": "broker:9093", "subscribe": "events", "startingOffsets": "latest",
+                      "kafka.security.protocol": "SASL_SSL"}
+    sink = kafka_sink_options("events", "/checkpoint", {"bootstrap.servers": "broker:9093", "kafka.acks": "all"})
+    assert sink == {"kafka.bootstrap.servers": "broker:9093", "kafka.acks": "all", "topic": "events",
+                    "checkpointLocation": "/checkpoint"}

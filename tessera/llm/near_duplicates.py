@@ -8,11 +8,11 @@ component with their probability Jaccard similarity. Bands of components are
 hashed to buckets, and texts that share a bucket are compared exactly.
 
 Large groups never meet pair by pair. Equal texts count once. In every bucket
-all texts are compared with one of them, the leader, which then leaves the
-bucket; buckets that still hold texts of several classes get another leader,
-until a whole turn finds no new link. Texts of different classes that are still
-together then, such as pages of one template, are joined exactly by their rarest
-shingles. Classes are the connected components of the links.
+all texts are compared with one of them, the leader; buckets that still hold texts
+of several classes get a second leader for those outside its class. Texts of different
+classes that are still together then, such as pages of one template, are joined exactly
+by their rarest shingles. Classes are the
+connected components of the links.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -86,80 +86,122 @@ def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found) if found else [], pa.float64())
 
 
-Store = Callable[[DataFrame, str], DataFrame]
-
-
-def connect(links: DataFrame, store: Store = stored) -> DataFrame:
+def connect(links: DataFrame, store: scratch) -> DataFrame:
     """Smallest member (``class``) of the connected component of each ``node`` of links (a, b)."""
     edges = store(links.union(links.select("b", "a")).distinct(), "links")
-    labels = store(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("class"))
-                    .withColumnRenamed("a", "node"), "labels")
-    while True:
+    lower = store(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("class"))
+                  .select(F.col("a").alias("node"), F.col("a").alias("old"), "class"), "labels")
+    while not lower.where("old <> class").isEmpty():
+        labels = lower.select("node", "class")
         near = (edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("class").alias("near")))
-        lower = labels.join(near, F.col("node") == F.col("a")).select(
+        nearer = labels.join(near, F.col("node") == F.col("a")).select(
             "node", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         roots = labels.select(F.col("node").alias("root"), F.col("class").alias("higher"))
-        lower = store(lower.join(roots, F.col("class") == F.col("root"), "left")
-                       .select("node", "old", F.least("class", "higher").alias("class")), "labels")
-        labels = lower.select("node", "class")
-        if lower.where("old <> class").isEmpty():
-            return labels
+        last, lower = lower, store(nearer.join(roots, F.col("class") == F.col("root"), "left")
+                                   .select("node", "old", F.least("class", "higher").alias("class")), "labels")
+        store.drop(last)
+    store.drop(edges)
+    return lower
 
 
-def _with_leaders(members: DataFrame, classes: DataFrame | None, turn: int, store: Store) -> DataFrame:
-    """Each bucket that holds texts of several classes, with one of these as its ``leader``."""
+def _classed(members: DataFrame, classes: DataFrame | None) -> DataFrame:
     if classes is None:
-        members = members.withColumn("class", F.col("id"))
-    else:
-        members = (members.join(classes, F.col("id") == F.col("node"), "left")
-                   .select("bucket", "id", F.coalesce("class", "id").alias("class")))
-    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    leaders = store(
-        members.groupBy("bucket").agg(
-            F.min(F.struct(order.alias("order"), F.col("id").alias("id"), F.col("class").alias("class")))
-            .alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
-        .where("low < high").select("bucket", "leader.id", "leader.class")
-        .toDF("of", "leader", "leader_class"), "leaders")
-    return members.join(leaders, F.col("bucket") == F.col("of")).where("id <> leader").drop("of")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of ids whose ``texts`` are near duplicates."""
+        return members.withColumn("class", F.col("id"))
+    return (members.join(classes.select("node", "class"), F.col("id") == F.col("node"), "left")
+            .select("bucket", "id", F.coalesce("class", "id").alias("class")))
+
+
+def _mixed(members: DataFrame, classes: DataFrame | None, led: DataFrame) -> DataFrame:
+    """Buckets with texts of several classes, each text with its ``similarity`` to the bucket's ``first`` leader."""
+    members = _classed(members, classes)
+    mixed = (members.groupBy("bucket").agg(
+        F.min(F.struct("id", "class")).alias("one"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low < high").select(F.col("bucket").alias("of"), F.col("one.id").alias("first"),
+                                    F.col("one.class").alias("first_class")))
+    return members.join(mixed, F.col("bucket") == F.col("of")).join(
+        led, (F.col("first") == F.col("a")) & (F.col("id") == F.col("b")), "left").select(
+        "bucket", "id", "class", "first", "first_class",
+        F.when(F.col("id") == F.col("first"), 1.0).otherwise(F.col("similarity")).alias("similarity"))
+
+
+def _pairs_with_first(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the smallest id of every bucket and each other one there."""
+    first = members.groupBy("bucket").agg(F.min("id").alias("a")).withColumnRenamed("bucket", "of")
+    return members.join(first, (F.col("bucket") == F.col("of")) & (F.col("id") != F.col("a"))).select(
+        "a", F.col("id").alias("b")).distinct()
+
+
+def _pairs_with_next(mixed: DataFrame, order: Column) -> DataFrame:
+    """Pairs (a, b) of the text of every bucket that is last in ``order`` and those there of other classes.
+
+    Texts whose similarities to the first leader are too far apart for near duplicates don't meet.
+    """
+    leaders = mixed.where("id <> first").groupBy("bucket").agg(
+        F.max(F.struct(order.alias("order"), "id", "class", "similarity")).alias("leader")).select(
+        F.col("bucket").alias("of"), F.col("leader.id").alias("leader"), F.col("leader.class").alias("leader_class"),
+        F.col("leader.similarity").alias("leader_similarity"))
+    return mixed.join(leaders, (F.col("bucket") == F.col("of")) & (F.col("class") != F.col("leader_class")) & (
+        F.abs(F.col("similarity") - F.col("leader_similarity")) <= 1 - SIMILARITY + 1e-9)).select(
+        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of ids with the ``similarity`` of their ``texts``."""
     left = pairs.join(texts.toDF("a", "left"), "a")
     right = pairs.join(texts.toDF("b", "right"), "b")
-    return left.join(right, ["a", "b"]).where(text_similarity("left", "right") >= SIMILARITY).select("a", "b")
-
+    return left.join(right, ["a", "b"]).select("a", "b", text_similarity("left", "right").alias("similarity"))
 
-def _uncompared(led: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """Pairs (a, b) that may be near duplicates among texts that never led a bucket they share."""
-    mixed = (led.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-             .where("low < high").select(F.col("bucket").alias("of")))
-    open_ids = led.join(mixed, F.col("bucket") == F.col("of")).select("id", "class").distinct()
-    return similar_candidates(store(texts.join(open_ids, "id").select("id", "class", "text"), "uncompared"),
-                              SIMILARITY, store)
 
+def _apart(mixed: DataFrame) -> DataFrame:
+    """Texts that may be near duplicates of a text of another class: ``id``, ``class``, one ``leader``
+    they were compared with and how ``alike`` they are to it.
 
-def _link(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame | None:
+    One minus the similarity is a distance, so two texts whose similarities to a bucket's first leader are further
+    apart than near duplicates can be are none. That rules out most copies of a text where others only
+    share a part of it.
+    """
+    same = F.col("class") == F.col("first_class")
+    other = lambda c: F.when(~same, F.col(c))
+    reach = mixed.groupBy("bucket").agg(
+        F.min(F.when(same, F.col("similarity"))).alias("least_same"), F.max(other("similarity")).alias("most_other"),
+        (F.min(other("class")) < F.max(other("class"))).alias("others")).withColumnRenamed("bucket", "of")
+    apart = 1 - SIMILARITY + 1e-9
+    possible = F.when(same, F.col("similarity") <= F.col("most_other") + apart).otherwise(
+        F.col("others") | (F.col("least_same") <= F.col("similarity") + apart))
+    return mixed.join(reach, F.col("bucket") == F.col("of")).where(possible).groupBy("id", "class").agg(
+        F.min(F.struct("first", "similarity")).alias("one")).select(
+        "id", "class", F.col("one.first").alias("leader"), F.col("one.similarity").alias("alike"))
+
+
+def _link(members: DataFrame, texts: DataFrame, store: scratch) -> DataFrame | None:
     """Classes of the ``texts`` (id, text) that share buckets; none if no two are near duplicates."""
     links = classes = None
-    turn = 0
-    while True:
-        led = store(_with_leaders(members, classes, turn, store), "led-buckets")
-        pairs = store(led.where("class <> leader_class").select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
-        found = store(_verified(pairs, texts), "near-pairs")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        members, classes, turn = led.select("bucket", "id"), connect(links, store), turn + 1
-    found = store(_verified(store(_uncompared(led, texts, store), "pairs"), texts), "near-pairs")
-    if found.isEmpty():
-        return classes
-    return connect(found if links is None else links.union(found), store)
+
+    def compare(pairs: DataFrame, among: DataFrame) -> DataFrame:
+        nonlocal links, classes
+        compared = store(_compared(pairs, among), "compared-pairs")
+        store.drop(pairs)
+        found = compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            last, classes = classes, connect(links, store)
+            store.drop(last)
+        return compared
+
+    led = compare(store(_pairs_with_first(members), "pairs"), texts)
+    # The text most like the first leader: among copies that were each changed on their own, the original or
+    # the copy nearest to it.
+    mixed = store(_mixed(members, classes, led), "mixed-buckets")
+    compare(store(_pairs_with_next(mixed, F.col("similarity")), "pairs"), texts)
+    store.drop(mixed)
+    mixed = store(_mixed(members, classes, led), "mixed-buckets")
+    apart = store(texts.join(_apart(mixed), "id"), "apart")
+    compare(similar_candidates(apart, SIMILARITY, store), apart.select("id", "text"))
+    return classes
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    store: Store = stored) -> DataFrame:
+                    store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """``key`` and ``class``, the smallest key among the near duplicates of a row's text.
 
     Equal texts are one class whatever their length. Null texts and rows with a null key

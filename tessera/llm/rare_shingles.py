@@ -10,20 +10,24 @@ every band that a partner may be in: the fewer sizes there are in a band, the fe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from tessera.llm.common import scratch
 from tessera.llm.shingles import HASH_BITS, groups, mix, shingle_keys, split_keys
 
 #: Shingles are counted in so many cells; any counts give right pairs, good ones give few.
 CELL_BITS = 20
 #: Each band's first size is about so many times that of the band before it.
 BAND = 1.04
+_BAND_BITS = np.uint64(0xFFFF << 48)
+#: How many of a text's shared keys before a key show whether a pair has met there already.
+EARLIER = 4
 
 
 def _cells(shingle: np.ndarray) -> np.ndarray:
@@ -67,18 +71,21 @@ def join_keys(texts: list[str], counts: np.ndarray, similarity: float) -> tuple[
         most = np.minimum(first(other + 1) - 1, np.floor(size / similarity + 1e-6))
         shared = np.ceil(similarity / (1 + similarity) * (size + least) - 1e-6)
         taken = np.flatnonzero(met & (place < np.where(least <= most, size - shared + 1, 0)[owner]))
-        bands = (np.minimum(own, other) * 4096 + np.maximum(own, other)).astype(np.uint64)
+        bands = mix((np.minimum(own, other) * 4096 + np.maximum(own, other)).astype(np.uint64) + np.uint64(1))[owner[taken]]
         owners.append(owner[taken])
-        keys.append(mix(shingle[taken] + mix(bands + np.uint64(1))[owner[taken]]).astype(np.int64))
+        # The first bits are the band's, so a text's keys for one band follow each other in order.
+        keys.append(((bands & _BAND_BITS) | (mix(shingle[taken] + bands) & ~_BAND_BITS)).astype(np.int64))
     owner, key = np.concatenate(owners), np.concatenate(keys)
     order = np.argsort(owner, kind="stable")
     return owner[order], key[order]
 
 
-def similar_candidates(texts: DataFrame, similarity: float, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Pairs (a, b) of ids of ``texts`` (id, class, text) that may be similar and differ in class.
+def similar_candidates(texts: DataFrame, similarity: float, store: scratch) -> DataFrame:
+    """Pairs (a, b) of ids of ``texts`` that may be similar and differ in class.
 
-    No pair with a Jaccard similarity of ``similarity`` or more is missing.
+    ``texts`` has the columns ``id``, ``class``, ``text``, ``leader`` and ``alike``, the similarity to that
+    leader. No pair with a Jaccard similarity of ``similarity`` or more is missing: one minus the similarity is a
+    distance, so near texts can't differ more than that in how alike they are to a leader they share.
     """
     counts = texts.sparkSession.sparkContext.broadcast(count_cells(texts))
 
@@ -90,16 +97,24 @@ def similar_candidates(texts: DataFrame, similarity: float, store: Callable[[Dat
             found += np.split(key, np.searchsorted(owner, np.arange(1, len(group))))
         return pa.array(found, pa.list_(pa.int64()))
 
-    keyed = store(texts.select("id", "class", F.explode(keys("text")).alias("key")), "rare-shingles")
+    keyed = store(texts.select("id", "class", "leader", "alike", F.explode(keys("text")).alias("key")), "rare-shingles")
     sizes = texts.groupBy("class").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("class", "of_class")
     large = store(sizes.where("n > 1"), "class-sizes")
-    weighed = keyed.join(large, F.col("class") == F.col("of_class"), "left").select(
-        "id", "class", "key", F.coalesce("n", F.lit(1)).alias("n"))
+    weighed = keyed.select("class", "key").join(large, F.col("class") == F.col("of_class"), "left").select(
+        "class", "key", F.coalesce("n", F.lit(1)).alias("n"))
     # Of two texts that differ in class, one at least is outside the largest class that has the key.
     met = (weighed.groupBy("key").agg(F.max(F.struct("n", "class"))["class"].alias("main"),
                                       F.min("class").alias("low"), F.max("class").alias("high"))
            .where("low < high").select(F.col("key").alias("of"), "main"))
-    met = store(keyed.join(met, F.col("key") == F.col("of")).select("key", "id", "class", "main"), "shared-shingles")
-    outside = met.where("class <> main").select("key", F.col("id").alias("one"), F.col("class").alias("one_class"))
-    return (outside.join(met, "key").where("class <> one_class AND (class = main OR one < id)")
-            .select(F.least("one", "id").alias("a"), F.greatest("one", "id").alias("b")).distinct())
+    met = store(keyed.join(met, F.col("key") == F.col("of")).drop("of"), "shared-shingles")
+    store.drop(keyed, large)
+    before = Window.partitionBy("id").orderBy("key").rowsBetween(-EARLIER, -1)
+    met = store(met.withColumn("earlier", F.collect_list("key").over(before)), "shared-shingles")
+    outside = met.where("class <> main").select("key", *[F.col(c).alias(f"one_{c}") for c in ("id", "class", "leader", "alike", "earlier")])
+    apart = (F.col("leader") == F.col("one_leader")) & (F.abs(F.col("alike") - F.col("one_alike")) > 1 - similarity + 1e-9)
+    # A pair meets at the first key that both have.
+    new = F.expr("class <> one_class AND (class = main OR one_id < id)") & ~F.arrays_overlap("earlier", "one_earlier")
+    pairs = outside.join(met.withColumnRenamed("key", "of"), (F.col("key") == F.col("of")) & new & ~apart)
+    pairs = store(pairs.select(F.least("one_id", "id").alias("a"), F.greatest("one_id", "id").alias("b")).distinct(), "pairs")
+    store.drop(met)
+    return pairs

@@ -73,9 +73,9 @@ def encode_clicks(events: DataFrame) -> DataFrame:
     return events.select(*encode_keyed_json(CLICK_EVENT_SCHEMA, "session_id"))
 
 
-def write_click_lines(events: DataFrame, folder: str) -> None:
+def write_click_lines(events: DataFrame, folder: str, compression: str = "none") -> None:
     """Write one compact JSON object per event as UTF-8 text files, one line each."""
-    write_json_lines(events, CLICK_EVENT_SCHEMA, folder)
+    write_json_lines(events, CLICK_EVENT_SCHEMA, folder, compression=compression)
 
 
 def decode_click_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:

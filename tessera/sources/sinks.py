@@ -62,15 +62,17 @@ def materialize(df: DataFrame, store: TableStore, name: str, rules: Sequence[Rul
 
 
 def write_json_lines(df: DataFrame, schema: StructType, path: str, checkpoint: str | None = None,
-                     available_now: bool = True) -> StreamingQuery | None:
+                     available_now: bool = True, compression: str = "none") -> StreamingQuery | None:
     """Write one compact JSON object per row (fields of ``schema``, nulls written) as text lines.
 
-    A streaming frame needs ``checkpoint`` and returns its query.
+    A streaming frame needs ``checkpoint`` and returns its query. Readers open files of any
+    ``compression`` alike; one task reads a whole gzip file.
     """
     lines = df.select(json_object(schema).alias("value"))
     if not df.isStreaming:
-        lines.write.mode("errorifexists").text(path)
+        lines.write.mode("errorifexists").text(path, compression=compression)
         return None
-    writer = lines.writeStream.format("text").option("checkpointLocation", checkpoint)
+    writer = (lines.writeStream.format("text").option("checkpointLocation", checkpoint)
+              .option("compression", compression))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(path)

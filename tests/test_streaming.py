@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json_codec import CLICK_EVENT_SCHEMA
 from tessera.operators.sessions import gap_sessions, ordered_funnel
-from tessera.plans.clicks import encode_clicks
+from tessera.plans.clicks import encode_clicks, write_click_lines
 from tessera.sources.store import shared_folder
 from tessera.streaming import clicks as CS
 from tessera.streaming import shop as SS
@@ -72,6 +72,15 @@ def test_click_lines_ingest_quarantines_and_resumes(spark):
     assert [r.line for r in sink.read_quarantine(spark).collect()] == ['{"event_id": "zz", "event']
 
 
+def test_compressed_click_lines_are_ingested_like_plain_ones(spark):
+    base = shared_folder(spark, "test-compressed-lines")
+    for name, compression in (("a", "none"), ("b", "gzip")):
+        write_click_lines(_clicks(spark, [(name, 0, "u", "s", "page_view")]), f"{base}/src/{name}", compression)
+    CS.run_click_lines_ingest(spark, f"{base}/src/*", f"{base}/events", f"{base}/q", f"{base}/cp")
+    found = CS.click_lines_ingest(f"{base}/events", f"{base}/q").read_events(spark)
+    assert sorted(r.event_id for r in found.collect()) == ["a", "b"]
+
+
 def _messages(spark, rows):
     # Made-up broker messages for the test: (partition, offset, event_id).
     out = []

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import packing, warc
+from tessera.llm.common import scratch
 from tessera.llm.html_text import page_text
 from tessera.llm.mixing import mix, plan_copies
 from tessera.llm.near_duplicates import keep_one_of_each, near_duplicates
 from tessera.llm.personal_data import disguised_spans, find_spans, plain_spans
 from tessera.llm.piecewise_hash import fingerprint, likeness
 from tessera.llm.quality_votes import fit_votes, judge_quality
+from tessera.llm.rare_shingles import similar_candidates
 from tessera.llm.resharding import min_cost_flow, reshard
 from tessera.llm.site_lines import drop_boilerplate
 
@@ -140,6 +142,19 @@ def test_near_duplicates_within_a_template_family(spark):
     assert {r.key: r["class"] for r in near_duplicates(docs).collect()} == classes
 
 
+def test_copies_changed_on_their_own_stay_apart(spark):
+    # Copies of a made-up text: those with one changed word are one class, those with three are near none of them.
+    base = [f"w{i}" for i in range(134)]
+    changed = lambda i, places: " ".join(f"new{i}_{p}" if p in places else w for p, w in enumerate(base))
+    rows = [(i, 0, changed(i, {10 + i}), i, 1.0) for i in range(40)]
+    rows += [(i, i, changed(i, {i - 30, i + 10, i + 50}), i, 1.0) for i in range(40, 79)]
+    twin = changed(78, {48, 88, 128, 129})
+    texts = spark.createDataFrame([*rows, (79, 79, twin, 79, 1.0)], "id long, class long, text string, leader long, alike double")
+    with scratch(spark) as store:
+        pairs = {(r.a, r.b) for r in similar_candidates(texts, 0.8, store).collect()}
+    assert pairs == {(78, 79)}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     classes = near_duplicates(odd_docs).collect()
     assert len(classes) == len(odd_rows()) and {r["class"] for r in classes if r.key in (5, 6, 7)} == {5}
